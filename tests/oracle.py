@@ -1,0 +1,43 @@
+"""Compare a Spark result with SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+
+
+def duckdb_rows(sql: str, data_dir: str, tables: list[str]) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in tables:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return [tuple(r) for r in con.execute(sql).fetchall()]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6) if not math.isnan(v) else "nan"
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def normalised(rows) -> list[tuple]:
+    out = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_same(spark_df, sql: str, data_dir: str, tables: list[str]):
+    got = normalised(tuple(r) for r in spark_df.collect())
+    want = normalised(duckdb_rows(sql, data_dir, tables))
+    assert len(got) == len(want), (len(got), len(want))
+    assert got == want
