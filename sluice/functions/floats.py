@@ -1,0 +1,24 @@
+"""IEEE floating-point bytes to text."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
+
+
+@F.pandas_udf("string")
+def ieee_float_text(raw: pd.Series) -> pd.Series:
+    """4 or 8 big-endian bytes as the shortest decimal text that reads back at that width."""
+
+    def one(b):
+        if b is None:
+            return None
+        b = bytes(b)
+        if len(b) == 4:
+            return str(np.frombuffer(b, dtype=">f4").astype(np.float32)[0])
+        if len(b) == 8:
+            return repr(float(np.frombuffer(b, dtype=">f8")[0]))
+        return None
+
+    return raw.map(one)

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.legacy.codingErrorAction": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A column named twice in one change image keeps its later value.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
