@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,15 +35,15 @@ def unsigned_long(b) -> Column:
 
 
 def signed_int(b, width) -> Column:
-    """Big-endian two's complement integer of ``width`` bytes (1..8), as decimal text."""
+    """Big-endian two's complement integer of ``width`` bytes (1..8), as ``decimal(20,0)``."""
     u = unsigned_int(b)
     w = _c(width) if not isinstance(width, int) else F.lit(width)
-    half = F.pow(F.lit(2.0), w * 8 - 1)
-    full = F.pow(F.lit(2.0), w * 8)
-    # Exact arithmetic in decimal(38,0): 2^63 and 2^64 are exact in double.
-    half_d = half.cast("decimal(38,0)")
-    full_d = full.cast("decimal(38,0)")
-    return F.when(u >= half_d, u - full_d).otherwise(u).cast("decimal(38,0)")
+    signed = u
+    for n in range(1, 9):
+        half = F.lit(Decimal(2 ** (8 * n - 1)))
+        full = F.lit(Decimal(2 ** (8 * n)))
+        signed = F.when((w == n) & (u >= half), u - full).otherwise(signed)
+    return signed.cast("decimal(20,0)")
 
 
 def ipv4_text(b) -> Column:

@@ -341,3 +341,23 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     from sluice.operators.paging import union_sources as union
 
     return union([lines, payloads]).select("source_table", "message", "eqpt_ip", "peer", "time")
+
+
+# ---------------------------------------------------------------- socket payloads
+
+
+def socket_syslog_to_rolling_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed non-empty lines of captured syslog payloads, with their source and date folder."""
+    from sluice.operators.payloads import peer_address, split_payloads
+
+    prepare_session(spark)
+    payloads = read_table(spark, data_dir, "payloads")
+    lines = split_payloads(payloads, by_line=True)
+    return lines.select(
+        "peer",
+        peer_address("peer").alias("source"),
+        "received_at",
+        "line_no",
+        "message",
+        F.date_format("received_at", "yyyy-MM-dd").alias("date"),
+    )
