@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def ieee_float_text(raw: pd.Series) -> pd.Series:
     """4 or 8 big-endian bytes as the shortest decimal text that reads back at that width."""
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.ids import mssql_uuid as mssql_uuid_text
 from sluice.operators import paging, stats
 from sluice.session import prepare_session, read_table
+from sluice.sinks.tables import append_to_table
+from sluice.sources import jdbc
+from sluice.streaming.state import HighWaterMark
 
 SOURCE_TABLES = ["orders", "customer", "supplier", "part", "nation", "region"]
 
@@ -53,3 +58,39 @@ SELECT row_number, o_orderkey FROM (
   SELECT row_number() OVER (ORDER BY o_orderkey) AS row_number, o_orderkey FROM orders
 ) WHERE row_number BETWEEN 101 AND 150
 """
+
+
+# ------------------------------------------------------------------ relational sources
+
+PAGED_TEMPLATE = "SELECT o_orderkey, o_totalprice, o_orderstatus FROM $TABLE$ WHERE o_orderstatus = 'F'"
+
+
+def paged_read(source: jdbc.SqlSource, tables=("orders",), template: str = PAGED_TEMPLATE,
+               key: str = "o_orderkey", partitions: int = 8) -> DataFrame:
+    """Rows of a templated statement over each wanted table, read in key-range partitions."""
+    return jdbc.read_tables(source, list(tables), template, key, partitions)
+
+
+def incremental_to_table(source: jdbc.SqlSource, table: str, key: str, target: str, marks: HighWaterMark,
+                         partitions: int = 8) -> int:
+    """One poll: read rows past the saved mark, append them, then save the new mark.
+
+    A run that fails before its write leaves the mark unchanged, so repeating
+    it gives the same table. Returns the number of rows appended.
+    """
+    rows, new_mark = jdbc.incremental_read(source, table, key, marks.get(table), "*", partitions)
+    if rows is None:
+        return 0
+    rows = rows.persist()
+    n = rows.count()
+    append_to_table(rows, target)
+    marks.save(table, new_mark)
+    rows.unpersist()
+    return n
+
+
+def dated_tables(source: jdbc.SqlSource, prefix: str, start: _dt.date, fmt: str, unit: str, gap: int,
+                 as_of: _dt.date, columns: str = "*") -> DataFrame | None:
+    """Rows of the existing dated tables for finished periods, tagged with their table."""
+    names = jdbc.dated_table_names(prefix, start, fmt, unit, gap, as_of)
+    return jdbc.read_tables(source, names, f"SELECT {columns} FROM $TABLE$", with_table=True)

@@ -28,6 +28,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
     return spark
 
 
@@ -64,3 +65,39 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable by executors (``addPyFile`` of a zip).
+
+    Functions run on executors (Arrow and pandas UDFs) are sent by reference
+    to their module, so the module must be importable there. A deployment
+    usually passes the package with ``--py-files``; when it is not already
+    importable this zips the package once per SparkContext and adds it.
+    """
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir)
+    sc = spark.sparkContext
+    key = (id(sc), package_dir)
+    if key in _SHIPPED:
+        return
+    import tempfile
+
+    parent = os.path.dirname(package_dir)
+    name = os.path.basename(package_dir)
+    handle, archive = tempfile.mkstemp(prefix=f"{name}-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(package_dir):
+            if "__pycache__" in root:
+                continue
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
