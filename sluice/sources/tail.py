@@ -118,4 +118,11 @@ class TailSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the source; its classes travel by value, since the process that
+    plans Python streaming sources does not see packages added with addPyFile."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TailSource)
