@@ -49,15 +49,14 @@ def envelope(
     )
 
 
-def _epoch_ms(time_col: Column, df: DataFrame, name) -> Column:
-    if name is None:
+def _epoch_ms(time_col: Column, df: DataFrame, given) -> Column:
+    """Epoch milliseconds from a timestamp column, or a number already in ms."""
+    if given is None:
         return F.lit(None).cast("long")
-    if isinstance(name, str):
-        dtype = df.schema[name].dataType.typeName()
-        if dtype in ("timestamp", "timestamp_ntz"):
-            return F.unix_millis(time_col.cast("timestamp"))
-        return time_col.cast("long")
-    return F.unix_millis(time_col.cast("timestamp"))
+    dtype = df.select(time_col).schema[0].dataType.typeName()
+    if dtype in ("timestamp", "timestamp_ntz", "date"):
+        return F.unix_millis(time_col.cast("timestamp"))
+    return time_col.cast("long")
 
 
 def apply_key_prefix(prefix: str) -> dict[str, str]:
