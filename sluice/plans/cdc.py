@@ -43,3 +43,10 @@ def coerce_columns(spark: SparkSession, data_dir: str, schema: str = ORDERS_LIVE
         cdc.image_map(F.col("row.afterColumns")).alias("after"),
     )
     return rows.select("logfilename", "logfileoffset", "row_index", *transforms.coerce_columns(F.col("after"), schema))
+
+
+FORWARDED_CHANGES_SQL = """
+SELECT logfilename, logfileoffset, schemaname, tablename, eventtype, rowdatas FROM cdc_entries
+WHERE entrytype = 'ROWDATA'
+  AND regexp_full_match(coalesce(schemaname, '') || '.' || coalesce(tablename, ''), '(?:shop[.].*)|(?:crm[.]contacts)')
+"""

@@ -361,3 +361,36 @@ def socket_syslog_to_rolling_files(spark: SparkSession, data_dir: str) -> DataFr
         "message",
         F.date_format("received_at", "yyyy-MM-dd").alias("date"),
     )
+
+
+# ---------------------------------------------------------------- statements of the results in SQL
+# Used by the tests as independent statements of what some of the jobs return.
+
+RECORDS_READ_PER_JOB_HOUR_SQL = """
+SELECT job, strftime(collected_at AT TIME ZONE 'UTC', '%Y%m%d%H') AS hour, count(*) AS records_in
+FROM log_lines GROUP BY ALL
+"""
+
+DEVICE_ATTRIBUTES_PER_LINE_SQL = """
+WITH d AS (
+  SELECT eqpt_ip, any_value(vendor) AS vendor, any_value(dev_type) AS dev_type, any_value(product) AS product,
+         any_value(eqpt_name) AS eqpt_name, any_value(eqpt_device_type) AS eqpt_device_type
+  FROM devices GROUP BY eqpt_ip HAVING count(*) = 1
+)
+SELECT l.line_id, l.eqpt_ip, d.vendor, d.dev_type, d.product, d.eqpt_name, d.eqpt_device_type
+FROM log_lines l LEFT JOIN d ON l.eqpt_ip = d.eqpt_ip
+"""
+
+LINES_IN_TIME_OR_KEY_RANGE_SQL = """
+WITH b AS (SELECT min(line_id) + 1000 AS lo FROM log_lines),
+s AS (
+  SELECT line_id,
+         collected_at >= TIMESTAMPTZ '2026-03-05 00:00:00+00' AND collected_at <= TIMESTAMPTZ '2026-03-06 00:00:00+00'
+           AS in_time_range,
+         line_id >= b.lo AND line_id < b.lo + 500 AS in_key_range
+  FROM log_lines, b
+)
+SELECT * FROM s WHERE in_time_range OR in_key_range
+"""
+
+LABELS_PER_LINE_SQL = "SELECT line_id, 'dc-east' AS site, 'dc-east' AS zone, 'dc-east' AS rack FROM log_lines"

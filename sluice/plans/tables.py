@@ -94,3 +94,27 @@ def dated_tables(source: jdbc.SqlSource, prefix: str, start: _dt.date, fmt: str,
     """Rows of the existing dated tables for finished periods, tagged with their table."""
     names = jdbc.dated_table_names(prefix, start, fmt, unit, gap, as_of)
     return jdbc.read_tables(source, names, f"SELECT {columns} FROM $TABLE$", with_table=True)
+
+READ_AND_SENT_PER_JOB_SQL = """
+WITH r AS (
+  SELECT job, sum(coalesce(read_count, 0))::BIGINT AS read_total, list_sort(list_distinct(list(node))) AS nodes
+  FROM collector_reports GROUP BY job
+), e AS (
+  SELECT job, unnest(sinks) AS s FROM collector_reports
+), s AS (
+  SELECT job, s.sink_type AS sink_type, sum(coalesce(s.sent, 0))::BIGINT AS sent FROM e GROUP BY ALL
+), m AS (
+  SELECT job, map_from_entries(list({'k': sink_type, 'v': sent})) AS sent FROM s GROUP BY job
+)
+SELECT r.job, r.read_total, coalesce(m.sent, MAP {}) AS sent, r.nodes FROM r LEFT JOIN m USING (job)
+"""
+
+UUID_TEXT_PER_DATAGRAM_SQL = """
+WITH h AS (SELECT exporter, seq, CASE WHEN octet_length(payload) >= 16 THEN hex(payload) END AS x FROM datagrams)
+SELECT exporter, seq,
+  CASE WHEN x IS NULL THEN '' ELSE
+    substr(x, 7, 2) || substr(x, 5, 2) || substr(x, 3, 2) || substr(x, 1, 2) || '-' ||
+    substr(x, 11, 2) || substr(x, 9, 2) || '-' || substr(x, 15, 2) || substr(x, 13, 2) || '-' ||
+    substr(x, 17, 4) || '-' || substr(x, 21, 12) END AS uuid
+FROM h
+"""

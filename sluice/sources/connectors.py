@@ -96,7 +96,8 @@ def mongo_documents(docs: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, StringType):
             cols.append(c.alias(f.name))
         elif isinstance(f.dataType, (StructType, ArrayType, MapType)):
-            cols.append(F.to_json(c).alias(f.name))
+            # Null members stay in the text, as the stored document has them.
+            cols.append(F.to_json(c, {"ignoreNullFields": "false"}).alias(f.name))
         else:
             cols.append(c.cast("string").alias(f.name))
     return docs.select(*cols)
