@@ -55,15 +55,21 @@ def match_field(oid: Column, lookup: Column, lengths: list[int]) -> Column:
 
     def by_parts(parts: Column) -> Column:
         n = F.size(parts)
-        steps = []
-        for length in lengths:
-            def check(cand: Column, length: int = length) -> Column:
+
+        def checker(length: int):
+            # One-argument closure: higher-order functions pass an index as a
+            # second argument, so the length must not be a parameter.
+            def check(cand: Column) -> Column:
                 table = cand["snmp_table"]
                 fits = ((table == "") & (n == length)) | ((table != "") & (n > length))
                 return F.when(cand.isNotNull() & fits, cand)
 
+            return check
+
+        steps = []
+        for length in lengths:
             key = F.array_join(F.slice(parts, 1, length), ".")
-            steps.append(F.when(n >= length, let(F.try_element_at(lookup, key), check)))
+            steps.append(F.when(n >= length, let(F.try_element_at(lookup, key), checker(length))))
         return F.coalesce(*steps)
 
     return let(F.split(oid, r"\."), by_parts)
