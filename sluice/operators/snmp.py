@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import net
@@ -145,9 +145,10 @@ def snmp_table(varbinds: DataFrame, fields: DataFrame, index_as_tag: bool = True
     # the match expression into every pushed-down predicate. Unmatched answers
     # and empty values are dropped after the aggregation instead.
     answers = (
-        # Answers stored twice are whole-row copies, so a plain distinct (a hash
-        # aggregate on all columns) removes them.
-        varbinds.distinct()
+        # Answers stored twice are whole-row copies, so a plain distinct removes
+        # them. Hash-partitioning by (agent, poll) first lets the distinct, the
+        # row aggregation and the poll window below share this one shuffle.
+        varbinds.repartition("agent", "polled_at").distinct()
         .filter(F.col("num").isNotNull() | F.col("bytes").isNotNull())
         .withColumn("_field", match_field(F.col("oid"), lookup, lengths))
     )
@@ -164,6 +165,11 @@ def snmp_table(varbinds: DataFrame, fields: DataFrame, index_as_tag: bool = True
     )
     entry = F.struct("name", "value")
     has_value = F.col("value").isNotNull()
+    # The (agent, poll) partitioning serves the row aggregation (its keys
+    # include agent and poll) and the window that hands the scalar tags of a
+    # poll to that poll's table rows. A poll is bounded by the number of
+    # fields and indexes, so even the most-polled agent spreads over many
+    # partitions.
     grouped = (
         values.groupBy("agent", "polled_at", "snmp_table", "oid_index")
         .agg(
@@ -175,13 +181,11 @@ def snmp_table(varbinds: DataFrame, fields: DataFrame, index_as_tag: bool = True
     inherit = list(inherit_tags or [])
     if inherit:
         wanted = F.array(*[F.lit(t) for t in inherit])
-        # Scalar rows are one per agent and poll; their listed tags are joined
-        # onto the table rows of the same poll.
-        scalar_tags = grouped.filter(F.col("snmp_table") == "").select(
-            "agent", "polled_at",
-            F.map_filter("tags", lambda k, v: F.array_contains(wanted, k)).alias("_inherited"),
+        poll = Window.partitionBy("agent", "polled_at")
+        scalar_tags = F.when(
+            F.col("snmp_table") == "", F.map_filter("tags", lambda k, v: F.array_contains(wanted, k))
         )
-        grouped = grouped.join(scalar_tags, ["agent", "polled_at"], "left").withColumn(
+        grouped = grouped.withColumn("_inherited", F.first(scalar_tags, ignorenulls=True).over(poll)).withColumn(
             "tags",
             F.when(
                 (F.col("snmp_table") != "") & F.col("_inherited").isNotNull(),
