@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import struct
 
+import numpy as np
 import pyarrow as pa
 
 SET_SCHEMA = (
@@ -22,7 +23,7 @@ TEMPLATE_SCHEMA = (
 )
 RECORD_SCHEMA = (
     "exporter string, seq bigint, version int, set_index int, record_index int, field_index int, "
-    "enterprise_id bigint, field_id int, raw binary"
+    "enterprise_id bigint, field_id int, raw binary, float_text string"
 )
 
 # Message header sizes and where the exporter's domain id sits.
@@ -170,21 +171,38 @@ def _records(body: bytes, lengths: list[int]):
     return out
 
 
+def float_text(raw: bytes, kind: str | None) -> str | None:
+    """IEEE float bytes as the shortest decimal that reads back at that width."""
+    if kind == "float32" and len(raw) == 4:
+        return str(np.frombuffer(raw, dtype=">f4").astype(np.float32)[0])
+    if kind == "float64" and len(raw) == 8:
+        return repr(struct.unpack(">d", raw)[0])
+    return None
+
+
 def cut_records(batches):
-    """Data sets with their template layout to one row per field of each record."""
+    """Data sets with their template layout to one row per field of each record.
+
+    Float fields (their element type travels with the layout) are also
+    rendered as text here, since Spark has no expression that reads bytes as
+    an IEEE float.
+    """
     names = ("exporter", "seq", "version", "set_index", "record_index", "field_index",
-             "enterprise_id", "field_id", "raw")
+             "enterprise_id", "field_id", "raw", "float_text")
     for batch in batches:
         cols = {n: [] for n in names}
         data = {n: batch.column(n).to_pylist()
-                for n in ("exporter", "seq", "version", "set_index", "body", "enterprise_ids", "field_ids", "lengths")}
+                for n in ("exporter", "seq", "version", "set_index", "body", "enterprise_ids", "field_ids",
+                          "lengths", "float_kinds")}
         for i in range(batch.num_rows):
             lengths = data["lengths"][i] or []
             ents, fids = data["enterprise_ids"][i], data["field_ids"][i]
+            kinds = data["float_kinds"][i] or [None] * len(lengths)
             for r, fields in enumerate(_records(data["body"][i] or b"", lengths)):
                 for f, raw in enumerate(fields):
+                    text = float_text(raw, kinds[f]) if kinds[f] else None
                     for n, v in zip(names, (data["exporter"][i], data["seq"][i], data["version"][i],
-                                            data["set_index"][i], r, f, ents[f], fids[f], raw)):
+                                            data["set_index"][i], r, f, ents[f], fids[f], raw, text)):
                         cols[n].append(v)
         yield pa.RecordBatch.from_pydict(cols, schema=_arrow(RECORD_SCHEMA))
 

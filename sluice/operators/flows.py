@@ -146,24 +146,37 @@ def _position(seq: Column, set_index: Column, record: Column) -> Column:
 TEMPLATE_KEY = ["exporter", "version", "domain", "template_id"]
 
 
-def template_ranges(template_fields: DataFrame) -> DataFrame:
+def template_ranges(template_fields: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Validity ranges of template layouts per exporter, version, domain and id.
 
     Each definition is valid from its position until the next definition of
     the same key. Consecutive definitions with the same layout (templates are
     re-sent periodically) collapse into one range, so the range table stays as
     small as the number of real layout changes. Only template rows pass
-    through the window, never data.
+    through the window, never data. With ``elements`` each layout also
+    carries ``float_kinds`` (float32/float64 or null per field), looked up in
+    the broadcast element table, so float fields can be rendered while records
+    are cut.
     """
+    fields = template_fields
+    if elements is not None:
+        dim = broadcast_if_small(element_dimension(elements))
+        fields = fields.join(dim, ["enterprise_id", "field_id"], "left").withColumn(
+            "kind", F.when(F.col("type").isin("float32", "float64"), F.col("type"))
+        )
+    else:
+        fields = fields.withColumn("kind", F.lit(None).cast("string"))
     layouts = (
-        template_fields.groupBy(*TEMPLATE_KEY, "seq", "set_index", "record_in_set")
-        .agg(F.array_sort(F.collect_list(F.struct("field_index", "enterprise_id", "field_id", "length"))).alias("f"))
+        fields.groupBy(*TEMPLATE_KEY, "seq", "set_index", "record_in_set")
+        .agg(F.array_sort(F.collect_list(
+            F.struct("field_index", "enterprise_id", "field_id", "length", "kind"))).alias("f"))
         .select(
             *TEMPLATE_KEY,
             _position(F.col("seq"), F.col("set_index"), F.col("record_in_set")).alias("pos"),
             F.col("f.enterprise_id").alias("enterprise_ids"),
             F.col("f.field_id").alias("field_ids"),
             F.col("f.length").alias("lengths"),
+            F.col("f.kind").alias("float_kinds"),
         )
     )
     w = Window.partitionBy(*TEMPLATE_KEY).orderBy("pos")
@@ -177,6 +190,7 @@ def template_ranges(template_fields: DataFrame) -> DataFrame:
         F.first("enterprise_ids").alias("enterprise_ids"),
         F.first("field_ids").alias("field_ids"),
         F.first("lengths").alias("lengths"),
+        F.first("float_kinds").alias("float_kinds"),
     ).drop("_run")
 
 
@@ -185,7 +199,11 @@ def data_sets_with_templates(sets: DataFrame, ranges: DataFrame) -> DataFrame:
 
     Equality on exporter, version, domain and template id, then the range
     condition ``valid_from < position < valid_to``. Data sets without an
-    earlier template are dropped.
+    earlier template are dropped. The range table is the output of an
+    aggregation, so adaptive execution measures it at run time and broadcasts
+    it when it is small (no extra pass to count it); otherwise this is a
+    sort-merge join on the template key whose skewed keys (a busy exporter)
+    adaptive execution splits.
     """
     data = sets.filter(F.col("reject").isNull() & (F.col("set_id") >= FIRST_DATA_SET_ID)).select(
         "exporter", "seq", "version", "domain", "set_index",
@@ -193,7 +211,7 @@ def data_sets_with_templates(sets: DataFrame, ranges: DataFrame) -> DataFrame:
         _position(F.col("seq"), F.col("set_index"), F.lit(0)).alias("pos"),
         "body",
     )
-    r = broadcast_if_small(ranges)
+    r = ranges
     cond = (
         (data["exporter"] == r["exporter"]) & (data["version"] == r["version"])
         & (data["domain"] == r["domain"]) & (data["template_id"] == r["template_id"])
@@ -201,20 +219,20 @@ def data_sets_with_templates(sets: DataFrame, ranges: DataFrame) -> DataFrame:
     )
     return data.join(r, cond, "inner").select(
         data["exporter"], data["seq"], data["version"], data["set_index"], data["body"],
-        r["enterprise_ids"], r["field_ids"], r["lengths"],
+        r["enterprise_ids"], r["field_ids"], r["lengths"], r["float_kinds"],
     )
 
 
 def flow_records(joined: DataFrame) -> DataFrame:
     """One row per field of every data record."""
-    cols = ["exporter", "seq", "version", "set_index", "body", "enterprise_ids", "field_ids", "lengths"]
+    cols = ["exporter", "seq", "version", "set_index", "body", "enterprise_ids", "field_ids", "lengths", "float_kinds"]
     return joined.select(*cols).mapInArrow(flow_codec.cut_records, flow_codec.RECORD_SCHEMA)
 
 
-def flow_fields(datagrams: DataFrame) -> DataFrame:
+def flow_fields(datagrams: DataFrame, elements: DataFrame) -> DataFrame:
     """Raw field rows (before naming) of all v9 and IPFIX data records, plus version."""
     sets = flow_sets(datagrams)
-    ranges = template_ranges(flow_templates(sets))
+    ranges = template_ranges(flow_templates(sets), elements)
     joined = data_sets_with_templates(sets, ranges)
     return flow_records(joined)
 
@@ -268,21 +286,8 @@ def field_value(raw: Column, typ: Column, float_text: Column) -> Column:
     return out.otherwise(hexed)
 
 
-def float_texts(fields: DataFrame) -> DataFrame:
-    """Add ``_float_text`` for float32/float64 fields: the shortest decimal that reads back.
-
-    Spark has no expression that reinterprets bytes as an IEEE float, so this
-    one step is an Arrow-batched pandas UDF over the float fields only.
-    """
-    from sluice.functions.floats import ieee_float_text
-
-    is_float = (F.col("type").isin("float32", "float64")) & F.octet_length("raw").isin(4, 8)
-    return fields.withColumn("_float_text", F.when(is_float, ieee_float_text(F.col("raw"))))
-
-
 def name_fields(fields: DataFrame, elements: DataFrame) -> DataFrame:
     """Join field rows to element names and types, and decode their values."""
     dim = broadcast_if_small(element_dimension(elements))
     named = fields.join(dim, ["enterprise_id", "field_id"], "left")
-    named = float_texts(named)
-    return named.withColumn("value", field_value(F.col("raw"), F.col("type"), F.col("_float_text"))).drop("_float_text")
+    return named.withColumn("value", field_value(F.col("raw"), F.col("type"), F.col("float_text"))).drop("float_text")

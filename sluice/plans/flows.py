@@ -67,8 +67,8 @@ def flow_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named and decoded fields of every v9 and IPFIX data record."""
-    fields = flows.flow_fields(datagrams(spark, data_dir))
-    return flows.name_fields(fields, read_table(spark, data_dir, "flow_elements"))
+    elements = read_table(spark, data_dir, "flow_elements")
+    return flows.name_fields(flows.flow_fields(datagrams(spark, data_dir), elements), elements)
 
 
 def netflow_v9_to_elastic(spark: SparkSession, data_dir: str) -> DataFrame:
