@@ -291,3 +291,16 @@ def name_fields(fields: DataFrame, elements: DataFrame) -> DataFrame:
     dim = broadcast_if_small(element_dimension(elements))
     named = fields.join(dim, ["enterprise_id", "field_id"], "left")
     return named.withColumn("value", field_value(F.col("raw"), F.col("type"), F.col("float_text"))).drop("float_text")
+
+
+def record_documents(fields: DataFrame) -> DataFrame:
+    """One JSON document per data record: field name (or id) to decoded value.
+
+    Grouping is by record, a group of one record's fields.
+    """
+    key = F.coalesce(F.col("name"), F.concat(F.col("enterprise_id").cast("string"), F.lit(":"),
+                                             F.col("field_id").cast("string")))
+    docs = fields.groupBy("exporter", "seq", "set_index", "record_index").agg(
+        F.map_from_entries(F.collect_list(F.struct(key.alias("k"), F.col("value").alias("v")))).alias("fields")
+    )
+    return docs.select("exporter", "seq", "set_index", "record_index", F.to_json("fields").alias("document"))

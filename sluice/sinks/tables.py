@@ -38,12 +38,50 @@ def load_once(rows: DataFrame, table: str, label: str) -> bool:
     return True
 
 
-def write_envelope_table(rows: DataFrame, table: str, label: str) -> bool:
-    """Accepted records, already in the five-column text layout, loaded once per label."""
+def write_envelope_table(rows: DataFrame, table: str, label: str, staging: str | None = None) -> bool:
+    """Accepted records, already in the five-column text layout, loaded once per label.
+
+    With ``staging`` (a shared folder) the rows are first written there as
+    files and the table is loaded from them, so the load reads a finished,
+    fixed set of files and a retried load sees the same rows.
+    """
     spark = rows.sparkSession
     ensure_envelope_table(spark, table)
     ok = accepted(rows) if "_error" in rows.columns else rows
-    return load_once(ok.select(*ENVELOPE_TEXT_COLUMNS), table, label)
+    ok = ok.select(*ENVELOPE_TEXT_COLUMNS)
+    if staging:
+        path = f"{staging.rstrip('/')}/{label}"
+        ok.write.mode("overwrite").parquet(path)
+        ok = spark.read.parquet(path)
+    return load_once(ok, table, label)
+
+
+def ensure_day_table(spark: SparkSession, table: str) -> None:
+    """Create the day-partitioned envelope table (five text fields and ``day``) when missing."""
+    cols = ", ".join(f"{c} STRING" for c in ENVELOPE_TEXT_COLUMNS)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, day DATE) USING parquet PARTITIONED BY (day)")
+
+
+def load_by_day(rows: DataFrame, table: str, job: str, batch_id: int) -> int:
+    """Load accepted rows into the day-partitioned table, one label per batch and day.
+
+    A label already loaded is skipped, so replaying a batch adds nothing.
+    Returns the number of day partitions loaded.
+    """
+    from sluice.sinks.messages import doris_label
+
+    spark = rows.sparkSession
+    ensure_day_table(spark, table)
+    ok = (accepted(rows) if "_error" in rows.columns else rows).select(*ENVELOPE_TEXT_COLUMNS, "day").persist()
+    loaded = 0
+    try:
+        days = sorted(r.day for r in ok.select("day").distinct().collect())
+        for i, day in enumerate(days):
+            label = doris_label(job, batch_id, int(day.strftime("%Y%m%d")) if day else i)
+            loaded += load_once(ok.filter(F.col("day") == F.lit(day)), table, label)
+    finally:
+        ok.unpersist()
+    return loaded
 
 
 def append_to_table(rows: DataFrame, table: str) -> None:

@@ -69,3 +69,15 @@ def test_flow_labels_examples(spark):
     df = spark.createDataFrame([(0x12, 6), (0xFF, 17), (0, 99)], "f int, p int")
     got = [tuple(r) for r in df.select(tcp_flags_text("f"), protocol_name("p")).collect()]
     assert got == [("[.S..A...]", "tcp"), ("[FSRPAUEC]", "udp"), ("[........]", "")]
+
+
+def test_one_document_per_data_record(spark, sf_small):
+    import json
+
+    from sluice.operators.flows import record_documents
+
+    fields = flows.decoded_fields(spark, sf_small)
+    docs = record_documents(fields)
+    n_records = fields.select("exporter", "seq", "set_index", "record_index").distinct().count()
+    assert docs.count() == n_records
+    assert all(isinstance(json.loads(r.document), dict) for r in docs.limit(20).collect())

@@ -87,3 +87,23 @@ def test_socket_payload_lines(spark):
     rows = split_payloads(df).select("peer", peer_address("peer").alias("s"), "line_no", "message").collect()
     assert [(r.s, r.line_no, r.message) for r in rows] == [("fe80::1", 0, "a"), ("fe80::1", 2, "b"), ("fe80::1", 3, "c"),
                                                            ("10.0.0.1", 0, "x")]
+
+
+def test_day_table_loads_each_batch_and_day_once(spark):
+    from sluice.sinks.tables import load_by_day
+
+    rows = spark.createDataFrame(
+        [("t1", "c", "e", "1", "m1", dt.date(2026, 3, 2)), ("t2", "c", "e", "1", "m2", dt.date(2026, 3, 3))],
+        "collect_time string, collect_ip string, eqpt_ip string, collect_expmatch string, message string, day date",
+    )
+    assert load_by_day(rows, "gbk_days_test", "legacy-gbk", 7) == 2
+    assert load_by_day(rows, "gbk_days_test", "legacy-gbk", 7) == 0
+    assert spark.table("gbk_days_test").count() == 2
+
+
+def test_staged_envelope_load(spark, tmp_path):
+    rows = spark.createDataFrame([("t", "c", "e", "1", '"m"')],
+                                 "collect_time string, collect_ip string, eqpt_ip string, collect_expmatch string, message string")
+    assert write_envelope_table(rows, "env_staged_test", "b1", staging=str(tmp_path / "stage")) is True
+    assert write_envelope_table(rows, "env_staged_test", "b1", staging=str(tmp_path / "stage")) is False
+    assert spark.table("env_staged_test").count() == 1
