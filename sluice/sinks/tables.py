@@ -38,6 +38,14 @@ def load_once(rows: DataFrame, table: str, label: str) -> bool:
     return True
 
 
+def append_once(rows: DataFrame, table: str, label: str) -> bool:
+    """Append to a catalog table (created from the rows when missing) once per label."""
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        rows.limit(0).write.saveAsTable(table)
+    return load_once(rows, table, label)
+
+
 def write_envelope_table(rows: DataFrame, table: str, label: str, staging: str | None = None) -> bool:
     """Accepted records, already in the five-column text layout, loaded once per label.
 
