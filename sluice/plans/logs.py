@@ -77,7 +77,7 @@ def hourly_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with its verdict: accepted, or the first rule it broke."""
+    """Every line with its outcome: accepted, or the first rule it broke."""
     records = standard_rejects(log_envelopes(log_lines(spark, data_dir)))
     return records.select(
         "line_id", F.col("_error").isNull().alias("accepted"), F.col("_error").alias("reason")

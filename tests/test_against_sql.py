@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from oracle import assert_same
+from sql_check import assert_same
 from sluice.plans import cdc, logs, tables
 
 CASES = [

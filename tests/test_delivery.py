@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from sluice.plans.delivery import VENDOR_HOURLY_DELIVERY_SQL, vendor_hourly_delivery
 
-from oracle import assert_same
+from sql_check import assert_same
 
 
 def test_vendor_hourly_delivery_totals(spark, sf_small):

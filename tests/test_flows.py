@@ -3,7 +3,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-import flow_reference as ref
+import flow_rules as ref
 from sluice.plans import flows
 
 
@@ -20,19 +20,19 @@ def _elements(data_dir):
     return out
 
 
-def test_fixed_flows_match_reference(spark, sf_small):
+def test_fixed_flows_match_rules(spark, sf_small):
     got = sorted(tuple(r) for r in flows.netflow_fixed_to_elastic(spark, sf_small).collect())
     want = sorted(ref.fixed_flows(_datagrams(sf_small)))
     assert len(got) == len(want) and got == want
 
 
-def test_templates_match_reference(spark, sf_small):
+def test_templates_match_rules(spark, sf_small):
     got = sorted(tuple(r) for r in flows.flow_templates(spark, sf_small).collect())
     want, _ = ref.template_flows(_datagrams(sf_small))
     assert got == sorted(want)
 
 
-def test_v9_and_ipfix_fields_match_reference(spark, sf_small):
+def test_v9_and_ipfix_fields_match_rules(spark, sf_small):
     elements = _elements(sf_small)
     _, want_rows = ref.template_flows(_datagrams(sf_small))
     want = {}
