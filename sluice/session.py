@@ -37,25 +37,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+_FALLBACK_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, staged sink files and lineage cuts live below it so
-    that every executor sees them. A session without the setting (a test or a
-    laptop) gets a fresh folder under the system temp directory, recorded on
-    the session so later calls agree.
+    Streaming checkpoints, staged sink files, progress tables and lineage cuts
+    live below it, so every executor sees them. A session without the setting
+    (a test or a laptop) gets one fresh folder under the system temp directory
+    for the life of its SparkContext.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        root = sc_dir
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    sc = spark.sparkContext
     if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="sluice-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = _FALLBACK_ROOTS.get(id(sc))
+        if root is None:
+            import tempfile
+
+            root = tempfile.mkdtemp(prefix="sluice-ckpt-")
+            _FALLBACK_ROOTS[id(sc)] = root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
