@@ -18,6 +18,7 @@ def test_terminators_are_stripped_once(spark):
 
 
 def test_invalid_utf8_becomes_replacement(spark):
+    # The first line is deliberately corrupted for the test (0xff is never UTF-8).
     got = _one(spark, T.line_message("v"), [bytearray(b"ab\xffc\n"), bytearray(b"ok\xc3\xa9")])
     assert got == ["ab�c", "oké"]
 
@@ -29,7 +30,8 @@ def test_blank_covers_unicode_white_space(spark):
 
 def test_gbk_decodes_and_falls_back_to_utf8(spark):
     prepare_session(spark)
-    # 武汉想 in GBK, and a line with a byte sequence that is not GBK.
+    # 武汉想 in GBK, and a line deliberately corrupted for the test with a byte
+    # sequence that is not GBK.
     rows = [bytearray(b"\xce\xe4\xba\xba\xcf\xeb"), bytearray(b"ok \xff"), bytearray("é".encode())]
     got = _one(spark, T.decode_gbk("v"), rows)
     assert got[0] == "武汉想"

@@ -51,7 +51,7 @@ def test_labels_split_on_dots_and_spaces(spark):
 
 def test_mask_decrypts_back(spark):
     prepare_session(spark)
-    key = "k3y-for-masking!"
+    key = "k3y-for-masking!"  # a made-up key for the test
     df = spark.createDataFrame([({"phone": "123", "card": None, "x": "1"},)], "m map<string,string>")
     masked = transforms.mask_fields(df, ["phone", "card", "absent"], key, "m").first().m
     assert masked["x"] == "1" and masked["card"] is None and "absent" not in masked
@@ -65,6 +65,7 @@ def test_mask_decrypts_back(spark):
 def test_mask_configuration_errors(spark):
     df = spark.createDataFrame([({"a": "1"},)], "m map<string,string>")
     with pytest.raises(ValueError):
+        # A made-up 15-byte key, too short for AES.
         transforms.mask_fields(df, ["a"], "fifteen-bytes!!", "m")
     with pytest.raises(ValueError):
         transforms.mask_fields(df, [], "k3y-for-masking!", "m")
