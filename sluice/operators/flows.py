@@ -194,6 +194,30 @@ def template_ranges(template_fields: DataFrame, elements: DataFrame | None = Non
     ).drop("_run")
 
 
+def range_definitions(ranges: DataFrame) -> DataFrame:
+    """The template definitions that start each range, as template field rows.
+
+    Feeding these back to ``template_ranges`` gives the same ranges, so a
+    stream can keep just them as its template state: one definition per real
+    layout change instead of every re-sent template.
+    """
+    pos = F.col("valid_from")
+    base = ranges.select(
+        *TEMPLATE_KEY,
+        (pos / F.lit(1 << 28)).cast("bigint").alias("seq"),
+        ((pos % F.lit(1 << 28)) / F.lit(1 << 14)).cast("int").alias("set_index"),
+        (pos % F.lit(1 << 14)).cast("int").alias("record_in_set"),
+        F.posexplode(F.arrays_zip("enterprise_ids", "field_ids", "lengths")).alias("field_index", "f"),
+    )
+    return base.select(
+        "exporter", "seq", "version", "domain", "set_index", "record_in_set", "template_id",
+        F.col("field_index").cast("int").alias("field_index"),
+        F.col("f.enterprise_ids").alias("enterprise_id"),
+        F.col("f.field_ids").alias("field_id"),
+        F.col("f.lengths").alias("length"),
+    )
+
+
 def data_sets_with_templates(sets: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each data set with the latest earlier template of its id (as-of join).
 
