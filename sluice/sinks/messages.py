@@ -84,3 +84,23 @@ def write_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None =
 def doris_label(job: str, batch_id: int, partition_id: int) -> str:
     """A stream-load label unique to a job, batch and partition, so reloads are refused."""
     return f"{job}-{batch_id}-{partition_id}"
+
+
+def write_doris(rows: DataFrame, fenodes: str, table: str, user: str, password: str,
+                label_prefix: str, sep: str = "|") -> None:
+    """Stream-load rows into a Doris table through the Doris Spark connector.
+
+    Each task's load carries a label built from ``label_prefix`` (job and batch)
+    and the partition, so Doris refuses a load it has already taken.
+    """
+    (
+        rows.write.format("doris")
+        .option("doris.fenodes", fenodes)
+        .option("doris.table.identifier", table)
+        .option("user", user)
+        .option("password", password)
+        .option("doris.sink.properties.column_separator", sep)
+        .option("doris.sink.label.prefix", label_prefix)
+        .mode("append")
+        .save()
+    )
