@@ -394,3 +394,41 @@ SELECT * FROM s WHERE in_time_range OR in_key_range
 """
 
 LABELS_PER_LINE_SQL = "SELECT line_id, 'dc-east' AS site, 'dc-east' AS zone, 'dc-east' AS rack FROM log_lines"
+
+# The collector rules stated on the line's hex text (DuckDB cannot decode UTF-8
+# with replacement). Matches are anchored to whole bytes. White space is the
+# Unicode White_Space set in UTF-8: U+0009..000D, U+0020, U+0085, U+00A0,
+# U+1680, U+2000..200A, U+2028, U+2029, U+202F, U+205F, U+3000. The needles
+# are ASCII, so a byte match equals a match in the decoded text.
+_LINE_RULES_CTE = """
+WITH l AS (
+  SELECT *, regexp_replace(hex(value), '(0D)?0A$', '') AS h FROM log_lines
+), r AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(h, '(09|0A|0B|0C|0D|20|C285|C2A0|E19A80|E2808[0-9A]|E280A8|E280A9|E280AF|E2819F|E38080)*')
+      THEN 'blank'
+    WHEN length(h) / 2 > 2097152 THEN 'oversize'
+    WHEN regexp_matches(h, '^(..)*?6C6576656C223A226465627567') THEN 'discarded'
+  END AS reason,
+  regexp_matches(h, '^(..)*?6572726F72') AS flag
+  FROM l
+)
+"""
+
+LINE_OUTCOMES_SQL = _LINE_RULES_CTE + "SELECT line_id, reason IS NULL AS accepted, reason FROM r"
+
+DELIVERED_PER_JOB_SINK_HOUR_SQL = _LINE_RULES_CTE + """
+SELECT job, s.sink_type, strftime(collected_at AT TIME ZONE 'UTC', '%Y%m%d%H') AS hour, count(*) AS records_out
+FROM r, (VALUES ('file'), ('kafka')) AS s(sink_type)
+WHERE reason IS NULL GROUP BY ALL
+"""
+
+ERRORS_PER_HOUR_VENDOR_SQL = _LINE_RULES_CTE + """
+, d AS (SELECT eqpt_ip, any_value(vendor) AS vendor FROM devices GROUP BY eqpt_ip HAVING count(*) = 1)
+SELECT strftime(r.collected_at AT TIME ZONE 'UTC', '%Y%m%d%H') AS hour, d.vendor,
+       count(*) AS records_in,
+       count(*) FILTER (WHERE reason IS NULL) AS delivered,
+       count(*) FILTER (WHERE reason IS NULL AND flag) AS errors
+FROM r LEFT JOIN d ON r.eqpt_ip = d.eqpt_ip
+GROUP BY ALL
+"""

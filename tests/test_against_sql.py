@@ -9,6 +9,9 @@ from sluice.plans import cdc, logs, tables
 
 CASES = [
     (logs.hourly_in, logs.RECORDS_READ_PER_JOB_HOUR_SQL, ["log_lines"]),
+    (logs.split_rejects, logs.LINE_OUTCOMES_SQL, ["log_lines"]),
+    (logs.hourly_out, logs.DELIVERED_PER_JOB_SINK_HOUR_SQL, ["log_lines"]),
+    (logs.device_errors_hourly, logs.ERRORS_PER_HOUR_VENDOR_SQL, ["log_lines", "devices"]),
     (logs.vendor_enrich, logs.DEVICE_ATTRIBUTES_PER_LINE_SQL, ["log_lines", "devices"]),
     (logs.range_slice, logs.LINES_IN_TIME_OR_KEY_RANGE_SQL, ["log_lines"]),
     (logs.label_records, logs.LABELS_PER_LINE_SQL, ["log_lines"]),
