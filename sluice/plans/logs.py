@@ -432,3 +432,20 @@ SELECT strftime(r.collected_at AT TIME ZONE 'UTC', '%Y%m%d%H') AS hour, d.vendor
 FROM r LEFT JOIN d ON r.eqpt_ip = d.eqpt_ip
 GROUP BY ALL
 """
+
+# Hex of 'error' and of '"level":"debug"', matched on whole bytes of the line.
+LINE_FLAGS_SQL = """
+WITH l AS (SELECT line_id, regexp_replace(hex(value), '(0D)?0A$', '') AS h FROM log_lines)
+SELECT line_id, regexp_matches(h, '^(..)*?6572726F72') AS flag,
+       NOT regexp_matches(h, '^(..)*?6572726F72') AS flag_negated
+FROM l
+"""
+
+DEBUG_DISCARDS_SQL = """
+WITH l AS (
+  SELECT line_id, regexp_matches(regexp_replace(hex(value), '(0D)?0A$', ''), '^(..)*?226C6576656C223A226465627567')
+           AS hit
+  FROM log_lines WHERE job = 'app-json'
+)
+SELECT line_id, NOT hit AS kept, hit AS kept_negated, TRUE AS collect_expmatch FROM l
+"""

@@ -10,6 +10,8 @@ from sluice.plans import cdc, logs, tables
 CASES = [
     (logs.hourly_in, logs.RECORDS_READ_PER_JOB_HOUR_SQL, ["log_lines"]),
     (logs.split_rejects, logs.LINE_OUTCOMES_SQL, ["log_lines"]),
+    (logs.regex_tag, logs.LINE_FLAGS_SQL, ["log_lines"]),
+    (logs.regex_discard, logs.DEBUG_DISCARDS_SQL, ["log_lines"]),
     (logs.hourly_out, logs.DELIVERED_PER_JOB_SINK_HOUR_SQL, ["log_lines"]),
     (logs.device_errors_hourly, logs.ERRORS_PER_HOUR_VENDOR_SQL, ["log_lines", "devices"]),
     (logs.vendor_enrich, logs.DEVICE_ATTRIBUTES_PER_LINE_SQL, ["log_lines", "devices"]),
