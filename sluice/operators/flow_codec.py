@@ -2,8 +2,9 @@
 
 Sets, template records and variable-length data records are sequential
 structures: each length decides where the next item starts, so they are cut
-here with a few lines of Python per datagram, inside ``mapInArrow``. Spark
-still partitions the datagrams, joins templates and decodes the values.
+here with a few lines of Python per datagram (``mapInArrow``) or per data set
+(a pandas UDF). Fixed-layout records are cut by Spark itself; Spark also
+partitions the datagrams, joins templates and decodes the values.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from __future__ import annotations
 import struct
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 SET_SCHEMA = (
     "exporter string, seq bigint, version int, domain bigint, set_index int, "
@@ -21,10 +25,6 @@ TEMPLATE_SCHEMA = (
     "exporter string, seq bigint, version int, domain bigint, set_index int, record_in_set int, "
     "template_id int, field_index int, enterprise_id bigint, field_id int, length int"
 )
-RECORD_SCHEMA = (
-    "exporter string, seq bigint, version int, set_index int, record_index int, field_index int, "
-    "enterprise_id bigint, field_id int, raw binary, float_text string"
-)
 
 # Message header sizes and where the exporter's domain id sits.
 V9_HEADER, V9_DOMAIN_AT = 20, 16
@@ -180,31 +180,25 @@ def float_text(raw: bytes, kind: str | None) -> str | None:
     return None
 
 
-def cut_records(batches):
-    """Data sets with their template layout to one row per field of each record.
+@F.pandas_udf(ArrayType(ArrayType(BinaryType())))
+def variable_records(body: pd.Series, lengths: pd.Series) -> pd.Series:
+    """Field bytes of every record of data sets whose layout has variable-length fields.
 
-    Float fields (their element type travels with the layout) are also
-    rendered as text here, since Spark has no expression that reads bytes as
-    an IEEE float.
+    Null input (a fixed layout, cut in Spark instead) gives null at once.
     """
-    names = ("exporter", "seq", "version", "set_index", "record_index", "field_index",
-             "enterprise_id", "field_id", "raw", "float_text")
-    for batch in batches:
-        cols = {n: [] for n in names}
-        data = {n: batch.column(n).to_pylist()
-                for n in ("exporter", "seq", "version", "set_index", "body", "enterprise_ids", "field_ids",
-                          "lengths", "float_kinds")}
-        for i in range(batch.num_rows):
-            lengths = data["lengths"][i] or []
-            ents, fids = data["enterprise_ids"][i], data["field_ids"][i]
-            kinds = data["float_kinds"][i] or [None] * len(lengths)
-            for r, fields in enumerate(_records(data["body"][i] or b"", lengths)):
-                for f, raw in enumerate(fields):
-                    text = float_text(raw, kinds[f]) if kinds[f] else None
-                    for n, v in zip(names, (data["exporter"][i], data["seq"][i], data["version"][i],
-                                            data["set_index"][i], r, f, ents[f], fids[f], raw, text)):
-                        cols[n].append(v)
-        yield pa.RecordBatch.from_pydict(cols, schema=_arrow(RECORD_SCHEMA))
+    out = [None] * len(body)
+    for i in np.flatnonzero(body.notna().values):
+        out[i] = _records(bytes(body.iat[i]), list(lengths.iat[i]))
+    return pd.Series(out, dtype=object)
+
+
+@F.pandas_udf(StringType())
+def float_texts(raw: pd.Series, kind: pd.Series) -> pd.Series:
+    """Float field text; only the non-null inputs (float fields) are touched."""
+    out = [None] * len(raw)
+    for i in np.flatnonzero(raw.notna().values):
+        out[i] = float_text(bytes(raw.iat[i]), kind.iat[i])
+    return pd.Series(out, dtype=object)
 
 
 _TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions import net
 from sluice.functions.text import utf8_text
 from sluice.operators import flow_codec
+from sluice.operators.flow_codec import VARIABLE_LENGTH
 from sluice.operators.joins import broadcast_if_small
 
 # Header and record sizes in bytes of the fixed-layout versions.
@@ -184,7 +185,7 @@ def template_ranges(template_fields: DataFrame, elements: DataFrame | None = Non
     marked = layouts.withColumn("_changed", F.coalesce(F.lag(layout).over(w) != layout, F.lit(True)))
     marked = marked.withColumn("_run", F.sum(F.col("_changed").cast("int")).over(w))
     marked = marked.withColumn("_next", F.lead("pos").over(w))
-    return marked.groupBy(*TEMPLATE_KEY, "_run").agg(
+    ranges = marked.groupBy(*TEMPLATE_KEY, "_run").agg(
         F.min("pos").alias("valid_from"),
         F.max_by("_next", "pos").alias("valid_to"),
         F.first("enterprise_ids").alias("enterprise_ids"),
@@ -192,6 +193,14 @@ def template_ranges(template_fields: DataFrame, elements: DataFrame | None = Non
         F.first("lengths").alias("lengths"),
         F.first("float_kinds").alias("float_kinds"),
     ).drop("_run")
+    # Field offsets within a record and the record length, for layouts of
+    # fixed-length fields (computed on the small range table, not the data).
+    lengths = F.col("lengths")
+    return ranges.withColumns({
+        "variable": F.array_contains(lengths, F.lit(VARIABLE_LENGTH)),
+        "record_length": F.aggregate(lengths, F.lit(0), lambda acc, x: acc + x),
+        "offsets": F.transform(lengths, lambda x, i: F.aggregate(F.slice(lengths, 1, i), F.lit(0), lambda a, b: a + b)),
+    })
 
 
 def range_definitions(ranges: DataFrame) -> DataFrame:
@@ -244,13 +253,55 @@ def data_sets_with_templates(sets: DataFrame, ranges: DataFrame) -> DataFrame:
     return data.join(r, cond, "inner").select(
         data["exporter"], data["seq"], data["version"], data["set_index"], data["body"],
         r["enterprise_ids"], r["field_ids"], r["lengths"], r["float_kinds"],
+        r["variable"], r["record_length"], r["offsets"],
     )
 
 
 def flow_records(joined: DataFrame) -> DataFrame:
-    """One row per field of every data record."""
-    cols = ["exporter", "seq", "version", "set_index", "body", "enterprise_ids", "field_ids", "lengths", "float_kinds"]
-    return joined.select(*cols).mapInArrow(flow_codec.cut_records, flow_codec.RECORD_SCHEMA)
+    """One row per field of every data record.
+
+    Fixed layouts are cut in Spark: the record count is the set length over
+    the record length (trailing padding dropped), each record is a
+    ``substring`` of the set and each field a ``substring`` of the record at
+    its offset; the explodes and the slicing fuse into code-generated stages,
+    so set bytes are not copied per row. Layouts with variable-length fields
+    go through a small pandas UDF that walks the length prefixes and returns
+    the field bytes of each record; its input is null for every other set.
+    """
+    body, reclen, var = F.col("body"), F.col("record_length"), F.col("variable")
+    walked = flow_codec.variable_records(F.when(var, body), F.when(var, F.col("lengths")))
+    keys = ["exporter", "seq", "version", "set_index"]
+    layout = ["enterprise_ids", "field_ids", "lengths", "offsets", "float_kinds"]
+    sets = joined.select(*keys, *layout, "variable", "record_length", "body", walked.alias("_walked"))
+    count = F.when(var, F.size("_walked")).when(reclen > 0, F.floor(F.octet_length(body) / reclen)).cast("int")
+    numbered = sets.select(
+        "*", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))).alias("record_index")
+    )
+    records = numbered.select(
+        *keys, *layout, "variable", "record_index",
+        F.when(~var, F.substring(body, F.col("record_index") * reclen + 1, reclen)).alias("_record"),
+        F.when(var, F.element_at("_walked", F.col("record_index") + 1)).alias("_fields"),
+    )
+    fields = records.select(
+        *keys, "record_index", "variable", "_record", "_fields",
+        F.posexplode(F.arrays_zip(*layout)).alias("field_index", "f"),
+    )
+    raw = F.when(
+        F.col("variable"), F.element_at("_fields", F.col("field_index") + 1)
+    ).otherwise(F.substring("_record", F.col("f.offsets") + 1, F.col("f.lengths")))
+    kind = F.col("f.float_kinds")
+    shaped = fields.select(
+        *keys,
+        F.col("record_index").cast("int").alias("record_index"),
+        F.col("field_index").cast("int").alias("field_index"),
+        F.col("f.enterprise_ids").alias("enterprise_id"),
+        F.col("f.field_ids").alias("field_id"),
+        raw.alias("raw"),
+        kind.alias("_kind"),
+    )
+    return shaped.withColumn(
+        "float_text", flow_codec.float_texts(F.when(F.col("_kind").isNotNull(), F.col("raw")), F.col("_kind"))
+    ).drop("_kind")
 
 
 def flow_fields(datagrams: DataFrame, elements: DataFrame) -> DataFrame:
