@@ -53,3 +53,30 @@ def write_rolling(records: DataFrame, root: str, job: Column, date: Column, text
         .partitionBy("date", "job")
         .text(root)
     )
+
+
+def write_json_arrays(records: DataFrame, root: str, batch_len: int = 1000, hour: Column | None = None,
+                      mode: str = "append") -> None:
+    """Accepted envelopes as JSON arrays of at most ``batch_len`` records, one array per line.
+
+    Arrays are formed inside each input partition (partition id and a running
+    position), so no group is larger than ``batch_len`` and records never
+    cross partitions to be batched.
+    """
+    if batch_len < 1:
+        raise ValueError("batch_len must be at least 1")
+    ok = accepted(records) if "_error" in records.columns else records
+    hour_col = hour if hour is not None else F.date_format(F.timestamp_millis("collect_time"), "yyyyMMddHH")
+    rows = ok.select(
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_pos"),
+        hour_col.alias("hour"),
+        F.struct(*[F.col(c) for c in ok.columns if c in wire.ENVELOPE_FIELDS]).alias("_doc"),
+    )
+    # monotonically_increasing_id counts from (partition id << 33) within each
+    # partition, so the low 33 bits are the running position.
+    bucket = F.floor((F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))) / F.lit(batch_len))
+    arrays = rows.groupBy("_part", bucket.alias("_bucket"), "hour").agg(
+        F.to_json(F.collect_list("_doc")).alias("value")
+    )
+    arrays.select("value", "hour").write.mode(mode).partitionBy("hour").text(root)

@@ -107,3 +107,19 @@ def test_staged_envelope_load(spark, tmp_path):
     assert write_envelope_table(rows, "env_staged_test", "b1", staging=str(tmp_path / "stage")) is True
     assert write_envelope_table(rows, "env_staged_test", "b1", staging=str(tmp_path / "stage")) is False
     assert spark.table("env_staged_test").count() == 1
+
+
+def test_json_arrays_are_bounded(spark, tmp_path):
+    import json
+
+    from sluice.sinks.files import write_json_arrays
+
+    prepare_session(spark)
+    df = spark.range(0, 25, numPartitions=2).select(
+        F.col("id").cast("string").alias("t"), F.lit(1772409600000).alias("ms"))
+    rec = envelope(df, message="t", collect_time="ms")
+    out = str(tmp_path / "arr")
+    write_json_arrays(rec, out, batch_len=4)
+    arrays = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    assert all(1 <= len(a) <= 4 for a in arrays)
+    assert sorted(int(d["message"]) for a in arrays for d in a) == list(range(25))
