@@ -116,3 +116,26 @@ def test_base64_has_no_line_breaks(spark):
     big = binary_chunks(df, 4096).filter(F.col("Name") == "g").collect()
     assert all("\n" not in r.Base64 and "\r" not in r.Base64 for r in big)
     assert binary_chunks(df, 4).filter(F.col("Name") == "e").count() == 0
+
+
+def test_mask_covers_structs_and_refuses_text(spark):
+    prepare_session(spark)
+    key = "k3y-for-masking!"  # a made-up key for the test
+    df = spark.createDataFrame([(("555-0100", "x"),)], "m struct<phone:string,other:string>")
+    r = transforms.mask_fields(df, ["phone"], key, "m").first().m
+    assert r.other == "x" and r.phone != "555-0100"
+    with pytest.raises(TypeError):
+        transforms.mask_fields(spark.createDataFrame([("t",)], "m string"), ["phone"], key, "m")
+
+
+def test_charset_names_ignore_case(spark):
+    from sluice.functions.text import decode_gbk
+
+    prepare_session(spark)
+    df = spark.createDataFrame([(bytearray(b"\xce\xe4\xba\xba"),)], "v binary")
+    assert df.select(decode_gbk("v", "gbk")).first()[0] == "武汉"
+
+
+def test_label_overwrites_an_existing_column(spark):
+    df = spark.createDataFrame([("old",)], "site string")
+    assert transforms.label(df, "site", "new").first().site == "new"
