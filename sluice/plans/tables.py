@@ -72,7 +72,7 @@ def paged_read(source: jdbc.SqlSource, tables=("orders",), template: str = PAGED
 
 
 def incremental_to_table(source: jdbc.SqlSource, table: str, key: str, target: str, marks: HighWaterMark,
-                         partitions: int = 8) -> int:
+                         partitions: int = 8, location: str | None = None) -> int:
     """One poll: read rows past the saved mark, append them, then save the new mark.
 
     A run that fails before its write leaves the mark unchanged, so repeating
@@ -83,7 +83,7 @@ def incremental_to_table(source: jdbc.SqlSource, table: str, key: str, target: s
         return 0
     rows = rows.persist()
     n = rows.count()
-    append_to_table(rows, target)
+    append_to_table(rows, target, location)
     marks.save(table, new_mark)
     rows.unpersist()
     return n

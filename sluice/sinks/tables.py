@@ -16,13 +16,14 @@ def ensure_envelope_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet")
 
 
-def ensure_label_table(spark: SparkSession, table: str) -> str:
+def ensure_label_table(spark: SparkSession, table: str, location: str | None = None) -> str:
     labels = f"{table}__loads"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {labels} (label STRING) USING parquet")
+    where = f" LOCATION '{location.rstrip('/')}/{labels}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {labels} (label STRING) USING parquet{where}")
     return labels
 
 
-def load_once(rows: DataFrame, table: str, label: str) -> bool:
+def load_once(rows: DataFrame, table: str, label: str, location: str | None = None) -> bool:
     """Append ``rows`` to ``table`` unless a load with ``label`` already happened.
 
     The label (derived from the batch and partition) is recorded after the
@@ -30,7 +31,7 @@ def load_once(rows: DataFrame, table: str, label: str) -> bool:
     rows were loaded.
     """
     spark = rows.sparkSession
-    labels = ensure_label_table(spark, table)
+    labels = ensure_label_table(spark, table, location)
     if spark.table(labels).filter(F.col("label") == label).limit(1).count():
         return False
     rows.write.insertInto(table)
@@ -38,12 +39,12 @@ def load_once(rows: DataFrame, table: str, label: str) -> bool:
     return True
 
 
-def append_once(rows: DataFrame, table: str, label: str) -> bool:
+def append_once(rows: DataFrame, table: str, label: str, location: str | None = None) -> bool:
     """Append to a catalog table (created from the rows when missing) once per label."""
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
-        rows.limit(0).write.saveAsTable(table)
-    return load_once(rows, table, label)
+        append_to_table(rows.limit(0), table, location)
+    return load_once(rows, table, label, location)
 
 
 def write_envelope_table(rows: DataFrame, table: str, label: str, staging: str | None = None) -> bool:
@@ -92,10 +93,17 @@ def load_by_day(rows: DataFrame, table: str, job: str, batch_id: int) -> int:
     return loaded
 
 
-def append_to_table(rows: DataFrame, table: str) -> None:
-    """Append to a catalog table, creating it from the rows' schema when missing."""
+def append_to_table(rows: DataFrame, table: str, location: str | None = None) -> None:
+    """Append to a catalog table, creating it from the rows' schema when missing.
+
+    ``location`` places a new table's files in a chosen folder (an external
+    table, for example below the shared checkpoint root) instead of the
+    warehouse.
+    """
     spark = rows.sparkSession
     if spark.catalog.tableExists(table):
         rows.write.insertInto(table)
+    elif location:
+        rows.write.option("path", f"{location.rstrip('/')}/{table}").saveAsTable(table)
     else:
         rows.write.saveAsTable(table)
