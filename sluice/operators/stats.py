@@ -66,6 +66,8 @@ def run_totals(reports: DataFrame) -> DataFrame:
     )
     sent = (
         reports.select("job", F.explode("sinks").alias("s"))
+        # A sink entry without a type cannot be a map key; it is left out.
+        .filter(F.col("s.sink_type").isNotNull())
         .groupBy("job", F.col("s.sink_type").alias("sink_type"))
         .agg(F.sum(F.coalesce(F.col("s.sent"), F.lit(0))).cast("long").alias("sent"))
         .groupBy("job")

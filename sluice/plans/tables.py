@@ -102,7 +102,8 @@ WITH r AS (
 ), e AS (
   SELECT job, unnest(sinks) AS s FROM collector_reports
 ), s AS (
-  SELECT job, s.sink_type AS sink_type, sum(coalesce(s.sent, 0))::BIGINT AS sent FROM e GROUP BY ALL
+  SELECT job, s.sink_type AS sink_type, sum(coalesce(s.sent, 0))::BIGINT AS sent FROM e
+  WHERE s.sink_type IS NOT NULL GROUP BY ALL
 ), m AS (
   SELECT job, map_from_entries(list({'k': sink_type, 'v': sent})) AS sent FROM s GROUP BY job
 )

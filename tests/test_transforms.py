@@ -139,3 +139,14 @@ def test_charset_names_ignore_case(spark):
 def test_label_overwrites_an_existing_column(spark):
     df = spark.createDataFrame([("old",)], "site string")
     assert transforms.label(df, "site", "new").first().site == "new"
+
+
+def test_run_totals_skip_untyped_sinks(spark):
+    from sluice.operators.stats import run_totals
+
+    df = spark.createDataFrame(
+        [(1, "n2", "j", 5, [("file", 3), (None, 9), ("kafka", None)]), (2, "n1", "j", None, [])],
+        "report_id long, node string, job string, read_count long, sinks array<struct<sink_type:string,sent:long>>",
+    )
+    r = run_totals(df).first()
+    assert (r.job, r.read_total, r.sent, r.nodes) == ("j", 5, {"file": 3, "kafka": 0}, ["n1", "n2"])
