@@ -24,8 +24,12 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Da
 
 
 def new_keys(df: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key was not read before (left anti join on ``keys``)."""
-    return df.join(seen.select(*keys).distinct(), keys, "left_anti")
+    """Rows whose key was not read before (left anti join on ``keys``).
+
+    Repeated keys in ``seen`` do not change an anti join, so they are not
+    removed first (that would be one more shuffle).
+    """
+    return df.join(seen.select(*keys), keys, "left_anti")
 
 
 def pending_sources(wanted: DataFrame, catalog: DataFrame, progress: DataFrame,
