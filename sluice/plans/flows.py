@@ -46,7 +46,9 @@ def flow_datagram_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Datagrams the decoders drop, per exporter and reason."""
     d = datagrams(spark, data_dir)
     header_rejects = d.select("exporter", flows.fixed_reject_reason(F.col("payload")).alias("reason"))
-    set_rejects = flows.flow_sets(d).filter(F.col("reject").isNotNull()).select(
+    # Only IPFIX messages can be rejected for a set id, so only they are split.
+    ipfix = d.filter(flows.flow_version(F.col("payload")) == 10)
+    set_rejects = flows.flow_sets(ipfix).filter(F.col("reject").isNotNull()).select(
         "exporter", F.col("reject").alias("reason")
     )
     return (

@@ -175,3 +175,31 @@ def value_text(raw: bytes, typ):
         secs, frac = struct.unpack(">II", raw)
         return str((secs - 2208988800) * 1_000_000 + (frac * 1_000_000) // (1 << 32))
     return h
+
+
+def reject_counts(rows):
+    """(exporter, reason) -> datagrams, by the first rule that applies."""
+    from collections import Counter
+
+    out = Counter()
+    for exporter, _, p in rows:
+        reason = None
+        if len(p) < 4:
+            reason = "short"
+        else:
+            v, count = struct.unpack_from(">HH", p, 0)
+            if v not in (1, 5, 6, 7, 9, 10):
+                reason = "version"
+            elif v in FIXED:
+                h, r = FIXED[v]
+                if not 1 <= count <= 32:
+                    reason = "count"
+                elif len(p) < h + count * r:
+                    reason = "truncated"
+            elif v == 10:
+                _, _, sets = _sets(p)
+                if any(sid in (0, 1) for sid, _ in sets):
+                    reason = "set_id"
+        if reason:
+            out[(exporter, reason)] += 1
+    return out

@@ -1,8 +1,6 @@
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
-
 import flow_rules as ref
 from sluice.plans import flows
 
@@ -55,12 +53,8 @@ def test_v9_and_ipfix_fields_match_rules(spark, sf_small):
 
 
 def test_rejects_count_every_bad_datagram(spark, sf_small):
-    rej = flows.flow_datagram_rejects(spark, sf_small)
-    reasons = {r.reason for r in rej.collect()}
-    assert reasons <= {"short", "version", "count", "truncated", "set_id"}
-    total = rej.agg(F.sum("datagrams")).first()[0]
-    fixed_ok = {(e, s) for e, s, *_ in ref.fixed_flows(_datagrams(sf_small))}
-    assert total > 0 and fixed_ok
+    got = {(r.exporter, r.reason): r.datagrams for r in flows.flow_datagram_rejects(spark, sf_small).collect()}
+    assert got == dict(ref.reject_counts(_datagrams(sf_small)))
 
 
 def test_flow_labels_examples(spark):
