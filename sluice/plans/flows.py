@@ -67,15 +67,19 @@ def flow_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decoded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named and decoded fields of every v9 and IPFIX data record."""
+def decoded_fields(spark: SparkSession, data_dir: str, versions=(9, 10)) -> DataFrame:
+    """Named and decoded fields of every data record of the given versions (v9, IPFIX).
+
+    Datagrams of other versions are dropped before any set is split.
+    """
     elements = read_table(spark, data_dir, "flow_elements")
-    return flows.name_fields(flows.flow_fields(datagrams(spark, data_dir), elements), elements)
+    d = datagrams(spark, data_dir).filter(flows.flow_version(F.col("payload")).isin(list(versions)))
+    return flows.name_fields(flows.flow_fields(d, elements), elements)
 
 
 def netflow_v9_to_elastic(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per field of every NetFlow v9 data record."""
-    f = decoded_fields(spark, data_dir).filter(F.col("version") == 9)
+    f = decoded_fields(spark, data_dir, versions=(9,))
     return f.select(
         "exporter", "seq", "set_index", "record_index", "field_index", "field_id", "raw", "name", "type", "value"
     )
@@ -83,7 +87,7 @@ def netflow_v9_to_elastic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ipfix_to_elastic(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per field of every IPFIX data record, enterprise fields included."""
-    f = decoded_fields(spark, data_dir).filter(F.col("version") == 10)
+    f = decoded_fields(spark, data_dir, versions=(10,))
     return f.select(
         "exporter", "seq", "set_index", "record_index", "field_index", "enterprise_id", "field_id", "raw",
         "name", "type", "value",
