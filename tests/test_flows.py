@@ -75,3 +75,15 @@ def test_one_document_per_data_record(spark, sf_small):
     n_records = fields.select("exporter", "seq", "set_index", "record_index").distinct().count()
     assert docs.count() == n_records
     assert all(isinstance(json.loads(r.document), dict) for r in docs.limit(20).collect())
+
+
+def test_odd_tables_decode_like_the_rules(spark, data_root):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    got = sorted(tuple(r) for r in flows.netflow_fixed_to_elastic(spark, odd).collect())
+    assert got == sorted(ref.fixed_flows(_datagrams(odd)))
+    templates = sorted(tuple(r) for r in flows.flow_templates(spark, odd).collect())
+    assert templates == sorted(ref.template_flows(_datagrams(odd))[0])
+    rejects = {(r.exporter, r.reason): r.datagrams for r in flows.flow_datagram_rejects(spark, odd).collect()}
+    assert rejects == dict(ref.reject_counts(_datagrams(odd)))

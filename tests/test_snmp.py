@@ -108,3 +108,12 @@ def test_traps_fold_into_one_map(spark, sf_small):
         assert t.source == b["address"].rsplit(":", 1)[0]
         assert t.message["Community"] == b["community"]
     assert len(traps) == len({b["trap_id"] for b in rows})
+
+
+def test_snmp_rows_on_odd_tables(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    want = {(a, p.replace(tzinfo=None), t, i): v for (a, p, t, i), v in expected_rows(odd).items()}
+    got = {}
+    for r in snmp.snmp_poll_to_table(spark, odd).collect():
+        got[(r.agent_host, r.timestamp.replace(tzinfo=None), r.snmp_table, r.oid_index)] = (r.tags, r.fields)
+    assert got == want
