@@ -142,3 +142,14 @@ def test_unescape(spark, sf_small, lines):
     got = {r.line_id: r.text for r in logs.unescape_unicode(spark, sf_small).collect()}
     want = {r["line_id"]: _unescape(_msg(r["value"])) for r in lines if r["job"] == "app-json"}
     assert got == want
+
+
+def test_rules_on_odd_tables(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    rows = pq.read_table(os.path.join(odd, "log_lines.parquet")).to_pylist()
+    got = {r.line_id: (r.accepted, r.reason) for r in logs.split_rejects(spark, odd).collect()}
+    assert got == {r["line_id"]: (_reason(r) is None, _reason(r)) for r in rows}
+    flags = {r.line_id: r.flag for r in logs.regex_tag(spark, odd).collect()}
+    assert flags == {r["line_id"]: "error" in _msg(r["value"]) for r in rows}
+    texts = {r.line_id: r.text for r in logs.unescape_unicode(spark, odd).collect()}
+    assert texts == {r["line_id"]: _unescape(_msg(r["value"])) for r in rows if r["job"] == "app-json"}
