@@ -449,3 +449,19 @@ WITH l AS (
 )
 SELECT line_id, NOT hit AS kept, hit AS kept_negated, TRUE AS collect_expmatch FROM l
 """
+
+# Socket payload lines: split on '\n', trimmed of Unicode white space (the
+# White_Space set listed above), empty pieces dropped, positions kept.
+SOCKET_LINES_SQL = r"""
+WITH p AS (SELECT peer, received_at, string_split(payload, chr(10)) AS parts FROM payloads),
+x AS (
+  SELECT peer, received_at, unnest(parts) AS piece, unnest(range(0, len(parts))) AS line_no FROM p
+), y AS (
+  SELECT peer, received_at, CAST(line_no AS INTEGER) AS line_no,
+         regexp_replace(piece, '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS message
+  FROM x
+)
+SELECT peer, regexp_replace(regexp_extract(peer, '^(.*):[^:]*$', 1), '^\[(.*)\]$', '\1') AS source,
+       received_at, line_no, message, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS date
+FROM y WHERE message <> ''
+"""

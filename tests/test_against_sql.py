@@ -17,6 +17,7 @@ CASES = [
     (logs.vendor_enrich, logs.DEVICE_ATTRIBUTES_PER_LINE_SQL, ["log_lines", "devices"]),
     (logs.range_slice, logs.LINES_IN_TIME_OR_KEY_RANGE_SQL, ["log_lines"]),
     (logs.label_records, logs.LABELS_PER_LINE_SQL, ["log_lines"]),
+    (logs.socket_syslog_to_rolling_files, logs.SOCKET_LINES_SQL, ["payloads"]),
     (tables.table_counts, tables.TABLE_COUNTS_SQL, ["orders", "customer", "supplier", "part", "nation", "region"]),
     (tables.ordinal_page, tables.ORDINAL_PAGE_SQL, ["orders"]),
     (tables.run_totals, tables.READ_AND_SENT_PER_JOB_SQL, ["collector_reports"]),
