@@ -50,3 +50,15 @@ SELECT logfilename, logfileoffset, schemaname, tablename, eventtype, rowdatas FR
 WHERE entrytype = 'ROWDATA'
   AND regexp_full_match(coalesce(schemaname, '') || '.' || coalesce(tablename, ''), '(?:shop[.].*)|(?:crm[.]contacts)')
 """
+
+ROW_IMAGES_SQL = """
+WITH e AS (
+  SELECT *, unnest(rowdatas) AS rd, unnest(range(0, len(rowdatas))) AS row_index
+  FROM cdc_entries WHERE entrytype = 'ROWDATA'
+)
+SELECT logfilename, logfileoffset, CAST(row_index AS INTEGER) AS row_index, schemaname, tablename, eventtype,
+  map_from_entries([{'k': c.name, 'v': c.value} for c in coalesce(rd.beforeColumns, []) if c.name IS NOT NULL]) AS "before",
+  map_from_entries([{'k': c.name, 'v': c.value} for c in coalesce(rd.afterColumns, []) if c.name IS NOT NULL]) AS "after",
+  [c.name for c in coalesce(rd.afterColumns, []) if coalesce(c.updated, false)] AS changed
+FROM e
+"""

@@ -465,3 +465,27 @@ SELECT peer, regexp_replace(regexp_extract(peer, '^(.*):[^:]*$', 1), '^\[(.*)\]$
        received_at, line_no, message, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS date
 FROM y WHERE message <> ''
 """
+
+# The line as UTF-8 text (these jobs' lines are valid UTF-8, which DuckDB's
+# decode requires), collect time in whole epoch milliseconds.
+_LINE_TEXT = "decode(unhex(regexp_replace(hex(value), '(0D)?0A$', '')))"
+
+MAPPED_AUDIT_ROWS_SQL = f"""
+SELECT line_id, epoch_us(collected_at) // 1000 AS collect_time, eqpt_ip AS device, {_LINE_TEXT} AS body,
+       collector_ip AS collector, CAST(NULL AS VARCHAR) AS extra
+FROM log_lines WHERE job = 'db-audit'
+"""
+
+DELIMITED_ACCESS_ROWS_SQL = f"""
+SELECT line_id, concat_ws('|', strftime(collected_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'),
+       coalesce(collector_ip, ''), coalesce(eqpt_ip, ''), '1', to_json({_LINE_TEXT})::VARCHAR) AS row_text
+FROM log_lines WHERE job = 'web-access'
+  AND NOT (coalesce(collector_ip, '') SIMILAR TO '.*[|\\r\\n].*' OR coalesce(eqpt_ip, '') SIMILAR TO '.*[|\\r\\n].*')
+"""
+
+SYSLOG_TEXT_TABLE_ROWS_SQL = _LINE_RULES_CTE + """
+SELECT line_id, strftime(collected_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS collect_time,
+       coalesce(collector_ip, '') AS collect_ip, coalesce(eqpt_ip, '') AS eqpt_ip, '1' AS collect_expmatch,
+       to_json(decode(unhex(h)))::VARCHAR AS message
+FROM r WHERE job = 'fw-syslog' AND reason IS NULL
+"""

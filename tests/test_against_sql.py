@@ -18,6 +18,10 @@ CASES = [
     (logs.range_slice, logs.LINES_IN_TIME_OR_KEY_RANGE_SQL, ["log_lines"]),
     (logs.label_records, logs.LABELS_PER_LINE_SQL, ["log_lines"]),
     (logs.socket_syslog_to_rolling_files, logs.SOCKET_LINES_SQL, ["payloads"]),
+    (logs.map_columns, logs.MAPPED_AUDIT_ROWS_SQL, ["log_lines"]),
+    (logs.to_delimited_hive, logs.DELIMITED_ACCESS_ROWS_SQL, ["log_lines"]),
+    (logs.write_hive_text_table, logs.SYSLOG_TEXT_TABLE_ROWS_SQL, ["log_lines"]),
+    (cdc.cdc_row_images, cdc.ROW_IMAGES_SQL, ["cdc_entries"]),
     (tables.table_counts, tables.TABLE_COUNTS_SQL, ["orders", "customer", "supplier", "part", "nation", "region"]),
     (tables.ordinal_page, tables.ORDINAL_PAGE_SQL, ["orders"]),
     (tables.run_totals, tables.READ_AND_SENT_PER_JOB_SQL, ["collector_reports"]),
