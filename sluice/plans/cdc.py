@@ -62,3 +62,28 @@ SELECT logfilename, logfileoffset, CAST(row_index AS INTEGER) AS row_index, sche
   [c.name for c in coalesce(rd.afterColumns, []) if coalesce(c.updated, false)] AS changed
 FROM e
 """
+
+
+# Typed after images of shop.orders_live: the last value of a name wins, a
+# null or missing value gives the default, text that is not a number gives null.
+TYPED_ORDER_IMAGES_SQL = r"""
+WITH e AS (
+  SELECT logfilename, logfileoffset, unnest(rowdatas) AS rd, unnest(range(0, len(rowdatas))) AS row_index
+  FROM cdc_entries WHERE entrytype = 'ROWDATA' AND schemaname = 'shop' AND tablename = 'orders_live'
+), v AS (
+  SELECT logfilename, logfileoffset, CAST(row_index AS INTEGER) AS row_index,
+    [c.value for c in rd.afterColumns if c.name = 'id'][-1] AS id,
+    [c.value for c in rd.afterColumns if c.name = 'customer_id'][-1] AS customer_id,
+    [c.value for c in rd.afterColumns if c.name = 'status'][-1] AS status,
+    [c.value for c in rd.afterColumns if c.name = 'amount'][-1] AS amount
+  FROM e WHERE len(coalesce(rd.afterColumns, [])) > 0
+)
+SELECT logfilename, logfileoffset, row_index,
+  CASE WHEN id IS NULL THEN 0 WHEN regexp_full_match(id, '\s*[+-]?\d+\s*') THEN TRY_CAST(trim(id) AS BIGINT) END AS id,
+  CASE WHEN customer_id IS NULL THEN 0
+       WHEN regexp_full_match(customer_id, '\s*[+-]?\d+\s*') THEN TRY_CAST(trim(customer_id) AS BIGINT) END AS customer_id,
+  coalesce(status, '') AS status,
+  CASE WHEN amount IS NULL THEN 0.0
+       WHEN regexp_full_match(amount, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN TRY_CAST(trim(amount) AS DOUBLE) END AS amount
+FROM v
+"""

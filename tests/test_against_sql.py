@@ -22,6 +22,7 @@ CASES = [
     (logs.to_delimited_hive, logs.DELIMITED_ACCESS_ROWS_SQL, ["log_lines"]),
     (logs.write_hive_text_table, logs.SYSLOG_TEXT_TABLE_ROWS_SQL, ["log_lines"]),
     (cdc.cdc_row_images, cdc.ROW_IMAGES_SQL, ["cdc_entries"]),
+    (cdc.coerce_columns, cdc.TYPED_ORDER_IMAGES_SQL, ["cdc_entries"]),
     (tables.table_counts, tables.TABLE_COUNTS_SQL, ["orders", "customer", "supplier", "part", "nation", "region"]),
     (tables.ordinal_page, tables.ORDINAL_PAGE_SQL, ["orders"]),
     (tables.run_totals, tables.READ_AND_SENT_PER_JOB_SQL, ["collector_reports"]),
