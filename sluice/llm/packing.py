@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,8 +55,7 @@ class WordTokenizer:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.limit = cached_words
-        self.words: dict[str, bytes] = {}
-        self.units: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {"": b""}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -70,37 +68,28 @@ class WordTokenizer:
                 plain[word] = (match[1].lower(), match[2])
             else:
                 other.append(word)
-        units = list({u for pair in plain.values() for u in pair} - self.units.keys())
-        if len(self.units) + len(units) > self.limit:
-            self.units = {"": b""}
-            units = list({u for pair in plain.values() for u in pair} - {""})
+        units = list({unit for pair in plain.values() for unit in pair}.difference(self.words))
+        found = {}
         if units:
             ids = np.frombuffer(self._encode([" ".join(units)])[0], "<u4")
-            ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
-            data, start = ids.tobytes(), 0
-            for unit, end in zip(units, ends.tolist(), strict=True):
-                self.units[unit] = data[start:end]
-                start = end
-        found = {word: self.units[a] + self.units[b] for word, (a, b) in plain.items()}
-        found.update(zip(other, self._encode(other), strict=True))
-        return found
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+            data = ids.tobytes()
+            found = {unit: data[s:e] for unit, s, e in zip(units, [0, *ends[:-1]], ends, strict=True)}
+        whole = {word: b"".join(found.get(u) or self.words.get(u, b"") for u in pair) for word, pair in plain.items()}
+        return found | whole | dict(zip(other, self._encode(other), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, without special tokens."""
-        whole = [i for i, text in enumerate(texts) if _SEPARATORS(text)]
-        split = [[] if _SEPARATORS(text) else text.split() for text in texts] if whole else [t.split() for t in texts]
-        known = self.words
-        new = set().union(*split).difference(known)
-        if new:
-            found = self._add(new)
-            if len(known) + len(found) <= self.limit:
-                known.update(found)
-            else:  # frequent words came early and stay; these serve this batch alone
-                known = defaultdict(bytes, found)
-                known.update({w: self.words[w] for words in split for w in words if w in self.words})
-        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        whole = {i for i, text in enumerate(texts) if _SEPARATORS(text)}
+        split = [[] if i in whole else text.split() for i, text in enumerate(texts)]
+        found = self._add(set().union(*split).difference(self.words))
+        self.words.update(found)
+        ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
         for i in whole:
             ids[i] = self._encode([texts[i]])[0]
+        if len(self.words) > self.limit:  # frequent words came early and stay; the latest served this batch alone
+            for word in found:
+                del self.words[word]
         return ids
 
 

@@ -85,7 +85,8 @@ def template_shares(labelled: DataFrame) -> DataFrame:
         ),
         "templates",
     )
-    overall = leaves.agg(F.sum("blocked") / F.sum("labels")).first()[0] or 0.0
+    # Hosts start from the share over all hosts, but never as blocked: that takes labels of their own.
+    overall = min(leaves.agg(F.try_divide(F.sum("blocked"), F.sum("labels"))).first()[0] or 0.0, 0.5)
     branch = lambda depth: F.concat_ws("/", F.slice("template", F.lit(1), depth))
     branches = leaves.select(
         "host",

@@ -84,6 +84,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
     most, link with nothing. Repeated rows are each returned and counted.
     """
     reach = float(np.arccos(least_cosine))
+    half = reach / 2 - 1e-6  # members this close to their head are all within reach of one another
     usable = staged(usable_vectors(vectors), "vectors")
     width = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     alone = vectors.select(
@@ -122,12 +123,12 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
         rows.join(named, "id").join(heads, "head").withColumn("off", angle("vector", "head_vector")).select("id", "copies", "head", "off"),
         "close",
     )
-    own = close.where((F.col("id") == F.col("head")) | (F.col("off") > reach / 4)).select(F.col("id").alias("top"))
+    own = close.where((F.col("id") == F.col("head")) | (F.col("off") > half)).select(F.col("id").alias("top"))
     members = staged(
         close.join(own, F.col("head") == F.col("top"), "left").select(
             "id",
             "copies",
-            F.when((F.col("off") <= reach / 4) & F.col("top").isNotNull() & (F.col("id") != F.col("head")), F.col("head")).otherwise(F.col("id")).alias("head"),
+            F.when((F.col("off") <= half) & F.col("top").isNotNull() & (F.col("id") != F.col("head")), F.col("head")).otherwise(F.col("id")).alias("head"),
             "off",
         ),
         "members",
