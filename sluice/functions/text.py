@@ -84,15 +84,15 @@ def decode_gbk(value, charset: str = "GBK") -> Column:
 def unescape_unicode(text) -> Column:
     """Expand ``\\uXXXX`` escapes, then ``&lt;`` and ``&gt;``.
 
-    Each escape is a UTF-16 code unit. Runs of escapes are decoded together so
-    that surrogate pairs join into one character; a lone surrogate becomes
-    U+FFFD. Text that is not an escape is left as written.
+    Each escape is a UTF-16 code unit. The two of a surrogate pair are decoded
+    together, every other one alone, so a lone surrogate becomes U+FFFD and
+    takes nothing with it. Text that is not an escape is left as written.
     """
     t = _col(text)
-    # Zero-width split at every border between a run of escapes and plain
-    # text, so plain text is never touched and runs decode as one piece.
+    # Zero-width split around every escape, but not inside a surrogate pair.
     esc = r"\\u[0-9A-Fa-f]{4}"
-    borders = f"(?<={esc})(?!{esc})|(?<!{esc})(?={esc})"
+    high, low = r"\\u[Dd][89ABab][0-9A-Fa-f]{2}", r"\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+    borders = f"(?<={esc})(?<!{high})|(?<={esc})(?!{low})|(?<!{esc})(?={esc})"
     pieces = F.split(t, borders)
     decoded = F.transform(
         pieces,

@@ -16,7 +16,6 @@ from sluice.functions import net
 from sluice.functions.text import utf8_text
 from sluice.operators import flow_codec
 from sluice.operators.flow_codec import VARIABLE_LENGTH
-from sluice.operators.joins import broadcast_if_small
 
 # Header and record sizes in bytes of the fixed-layout versions.
 FIXED_SIZES = {1: (16, 48), 5: (24, 48), 6: (24, 52), 7: (24, 52)}
@@ -153,7 +152,8 @@ def template_ranges(template_fields: DataFrame, elements: DataFrame | None = Non
     Each definition is valid from its position until the next definition of
     the same key. Consecutive definitions with the same layout (templates are
     re-sent periodically) collapse into one range, so the range table stays as
-    small as the number of real layout changes. Only template rows pass
+    small as the number of real layout changes. A datagram captured twice
+    gives each of its fields once. Only template rows pass
     through the window, never data. With ``elements`` each layout also
     carries ``float_kinds`` (float32/float64 or null per field), looked up in
     the broadcast element table, so float fields can be rendered while records
@@ -161,7 +161,7 @@ def template_ranges(template_fields: DataFrame, elements: DataFrame | None = Non
     """
     fields = template_fields
     if elements is not None:
-        dim = broadcast_if_small(element_dimension(elements))
+        dim = element_dimension(elements)
         fields = fields.join(dim, ["enterprise_id", "field_id"], "left").withColumn(
             "kind", F.when(F.col("type").isin("float32", "float64"), F.col("type"))
         )
@@ -169,7 +169,7 @@ def template_ranges(template_fields: DataFrame, elements: DataFrame | None = Non
         fields = fields.withColumn("kind", F.lit(None).cast("string"))
     layouts = (
         fields.groupBy(*TEMPLATE_KEY, "seq", "set_index", "record_in_set")
-        .agg(F.array_sort(F.collect_list(
+        .agg(F.array_sort(F.collect_set(
             F.struct("field_index", "enterprise_id", "field_id", "length", "kind"))).alias("f"))
         .select(
             *TEMPLATE_KEY,
@@ -363,7 +363,7 @@ def field_value(raw: Column, typ: Column, float_text: Column) -> Column:
 
 def name_fields(fields: DataFrame, elements: DataFrame) -> DataFrame:
     """Join field rows to element names and types, and decode their values."""
-    dim = broadcast_if_small(element_dimension(elements))
+    dim = element_dimension(elements)
     named = fields.join(dim, ["enterprise_id", "field_id"], "left")
     return named.withColumn("value", field_value(F.col("raw"), F.col("type"), F.col("float_text"))).drop("float_text")
 

@@ -1,28 +1,10 @@
-"""Lookups expressed as joins: size-checked broadcast, pending sources, seen keys."""
+"""Lookups expressed as joins: pending sources and seen keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every executor. Device and
-# element tables are far below this; anything larger falls back to a shuffle
-# join, where adaptive execution still handles skewed keys.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking its row count.
-
-    Only ever call this on a dimension side (a lookup table); the count is one
-    cheap job over that table, and it bounds what each executor must hold.
-    """
-    if dim.isStreaming:
-        return dim
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def new_keys(df: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key was not read before (left anti join on ``keys``).
 

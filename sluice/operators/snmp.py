@@ -90,10 +90,12 @@ def oid_index(oid: Column, field: Column) -> Column:
 
 
 def _decimal_text(d: Column) -> Column:
-    """A decimal as its shortest text with at least one fraction digit."""
-    s = d.cast("string")
-    s = F.when(F.instr(s, ".") > 0, F.regexp_replace(s, "0+$", "")).otherwise(F.concat(s, F.lit(".")))
-    return F.when(s.endswith("."), F.concat(s, F.lit("0"))).otherwise(s)
+    """A decimal as its shortest text with at least one fraction digit, never with an exponent."""
+    size = F.abs(d)
+    whole = F.floor(size).cast("decimal(38,0)").cast("string")
+    # One is added so that small fractions keep their leading zeros in any SQL mode.
+    fraction = F.regexp_replace(F.substring_index((size % 1 + 1).cast("string"), ".", -1), "(?<=.)0+$", "")
+    return F.concat(F.when(d < 0, "-").otherwise(""), whole, F.lit("."), fraction)
 
 
 def convert_value(num: Column, raw: Column, conversion: Column, conversions: set[str]) -> Column:

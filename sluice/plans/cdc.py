@@ -19,8 +19,13 @@ def cdc_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_changes_to_kafka(spark: SparkSession, data_dir: str, table_filter=None) -> DataFrame:
-    """Row changes of the forwarded tables, one row per entry, as given."""
-    return cdc.cdc_events(cdc_entries(spark, data_dir), table_filter or FORWARDED_TABLES)
+    """Row changes of all tables, or of those that ``table_filter`` names, one row per entry, as given."""
+    return cdc.cdc_events(cdc_entries(spark, data_dir), table_filter)
+
+
+def shop_changes_to_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row changes of the shop tables and the CRM contacts."""
+    return cdc_changes_to_kafka(spark, data_dir, FORWARDED_TABLES)
 
 
 def cdc_row_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,15 +23,13 @@ def write_json_lines(records: DataFrame, root: str, hour: Column | None = None,
     out.write.mode(mode).partitionBy("hour").text(root)
 
 
-def rolled_records_per_file(df: DataFrame, text: Column, roll_bytes: int = ROLL_BYTES,
-                            probe_rows: int = 10_000) -> int:
+def rolled_records_per_file(df: DataFrame, text: Column, roll_bytes: int = ROLL_BYTES) -> int:
     """Records per output file so that files close near ``roll_bytes``.
 
-    The mean record size comes from the first ``probe_rows`` records (a
-    bounded read, not a pass over the data); Spark then closes each file after
-    that many records, so sizes are approximate.
+    The mean record size is that of the whole batch; Spark closes each file
+    after that many records, so sizes are approximate.
     """
-    mean = df.limit(probe_rows).agg(F.avg(F.octet_length(text) + 1)).first()[0] or 1
+    mean = df.agg(F.avg(F.octet_length(text) + 1)).first()[0] or 1
     return max(1, int(roll_bytes // mean))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
 from sluice.functions.text import MAX_RECORD_BYTES
+from sluice.session import scratch_dir
 from sluice.sources.documents import xml_children_of
 
 Transport = Callable[[dict], tuple[int, bytes]]
@@ -92,7 +93,10 @@ def http_fetch(requests: DataFrame, transport_factory: Callable[[], Transport] =
                 out["reject"].append(reject)
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
-    fetched = requests.mapInArrow(run, out_schema)
+    # Written once: reading both results must not send a request again.
+    spark, path = requests.sparkSession, f"{scratch_dir(requests.sparkSession, 'fetched')}/rows"
+    requests.mapInArrow(run, out_schema).write.parquet(path)
+    fetched = spark.read.schema(out_schema).parquet(path)
     ok = fetched.filter(F.col("reject").isNull()).drop("reject")
     bad = fetched.filter(F.col("reject").isNotNull()).select(*keep, "url", "status", "attempts", "reject")
     return ok, bad

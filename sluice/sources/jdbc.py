@@ -11,7 +11,10 @@ production, or Spark SQL views of the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,15 @@ TABLE_TOKEN = "$TABLE$"
 class SqlSource:
     """Where statements run: ``query(sql)`` gives a DataFrame, ``tables()`` the catalog."""
 
+    #: What stands around a name that is not a plain identifier.
+    quotes = "``"
+
+    def quoted(self, name: str) -> str:
+        """A table name as statements need it: dated names may hold hyphens."""
+        if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_$]*", name):
+            return name
+        return self.quotes[0] + name + self.quotes[1]
+
     def query(self, sql: str, key: str | None = None, bounds=None, partitions: int = 1) -> DataFrame:
         raise NotImplementedError
 
@@ -48,6 +60,10 @@ class JdbcSource(SqlSource):
     properties: dict = field(default_factory=dict)
     fetchsize: int = 1000
 
+    @property
+    def quotes(self) -> str:
+        return {"mysql": "``", "doris": "``", "mssql": "[]"}.get(self.dialect, '""')
+
     def _props(self) -> dict:
         props = {"driver": DIALECTS[self.dialect][0], "fetchsize": str(self.fetchsize)}
         props.update(self.properties)
@@ -84,9 +100,13 @@ class SparkSqlSource(SqlSource):
         return self.spark.sql("SHOW TABLES").select(F.col("tableName").alias("name"))
 
 
-def range_predicates(key: str, lo: int, hi: int, partitions: int) -> list[str]:
-    """Half-open key ranges covering ``[lo, hi]``; each row falls in exactly one."""
-    lo, hi = int(lo), int(hi)
+def range_predicates(key: str, lo, hi, partitions: int) -> list[str]:
+    """Half-open key ranges covering ``[lo, hi]``; each row falls in exactly one.
+
+    Rows without a key belong to the first range. Ranges start at whole
+    numbers at or below the bounds, so negative and fractional keys are covered.
+    """
+    lo, hi = math.floor(lo), math.floor(hi)
     n = max(1, min(partitions, hi - lo + 1))
     step = (hi - lo + 1 + n - 1) // n
     preds = []
@@ -95,7 +115,7 @@ def range_predicates(key: str, lo: int, hi: int, partitions: int) -> list[str]:
         end = min(start + step, hi + 1)
         preds.append(f"{key} >= {start} AND {key} < {end}")
         start = end
-    return preds
+    return [f"({preds[0]}) OR {key} IS NULL", *preds[1:]]
 
 
 def wanted_tables(source: SqlSource, names: list[str]) -> list[str]:
@@ -114,10 +134,10 @@ def read_tables(source: SqlSource, tables: list[str], sql_template: str, key: st
     """Rows of the template statement for every wanted table that exists, in key ranges."""
     out = None
     for t in wanted_tables(source, tables):
-        sql = sql_template.replace(TABLE_TOKEN, t)
+        sql = sql_template.replace(TABLE_TOKEN, source.quoted(t))
         bounds = key_bounds(source, sql, key) if key else None
-        if key and bounds is None:
-            continue
+        if bounds and not isinstance(bounds[0], (int, float, Decimal)):
+            bounds = None  # keys without numeric ranges are read in one piece
         df = source.query(sql, key, bounds, partitions)
         if with_table:
             df = df.withColumn("source_table", F.lit(t))

@@ -46,6 +46,7 @@ class FileRange(InputPartition):
 class TailReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.root = options["path"]
+        self.reached: dict[str, int] = {}
         self.name_regex = re.compile(options.get("nameRegex", ".*"))
         self.flush = options.get("flushPartial", "false").lower() == "true"
         self.relative = options.get("relativePaths", "false").lower() == "true"
@@ -75,9 +76,12 @@ class TailReader(DataSourceStreamReader):
         parts = []
         for full, stop in sorted(end.items()):
             begin = int(start.get(full, 0))
-            if stop < begin:
+            begin = max(begin, self.reached.get(full, 0))
+            if stop < begin and os.path.getsize(full) < begin:
                 # The file shrank below the saved position: read it again.
                 begin = 0
+            # An earlier run may have passed on a last line without its end.
+            self.reached[full] = max(begin, int(stop))
             if stop > begin:
                 parts.append(FileRange(full, self._name(full), begin, int(stop)))
         return parts

@@ -27,7 +27,7 @@ CASES = [
     (tables.ordinal_page, tables.ORDINAL_PAGE_SQL, ["orders"]),
     (tables.run_totals, tables.READ_AND_SENT_PER_JOB_SQL, ["collector_reports"]),
     (tables.mssql_uuid, tables.UUID_TEXT_PER_DATAGRAM_SQL, ["datagrams"]),
-    (cdc.cdc_changes_to_kafka, cdc.FORWARDED_CHANGES_SQL, ["cdc_entries"]),
+    (cdc.shop_changes_to_kafka, cdc.FORWARDED_CHANGES_SQL, ["cdc_entries"]),
 ]
 
 

@@ -41,10 +41,20 @@ def test_range_predicates_cover_each_key_once():
     covered = []
     for p in preds:
         lo = int(p.split(">= ")[1].split(" ")[0])
-        hi = int(p.split("< ")[1])
+        hi = int(p.split("< ")[1].split(")")[0])
         covered += list(range(lo, hi))
     assert covered == list(range(3, 18))
-    assert jdbc.range_predicates("k", 5, 5, 8) == ["k >= 5 AND k < 6"]
+    assert jdbc.range_predicates("k", 5, 5, 8) == ["(k >= 5 AND k < 6) OR k IS NULL"]
+
+
+def test_rows_with_null_negative_and_fractional_keys_are_read_once(spark):
+    spark.sql("SELECT * FROM VALUES (-1.5, 'a'), (NULL, 'b'), (-0.5, 'c'), (7.2, 'd') AS t(k, v)").createOrReplaceTempView("odd_keys")
+    spark.sql("SELECT CAST(NULL AS INT) AS k, 'x' AS v").createOrReplaceTempView("no_keys")
+    spark.sql("SELECT 1 AS k, 'y' AS v").createOrReplaceTempView("`day_2021-08-01`")
+    source = jdbc.SparkSqlSource(spark)
+    names = ["odd_keys", "no_keys", "day_2021-08-01"]
+    rows = jdbc.read_tables(source, names, "SELECT * FROM $TABLE$", "k", 4)
+    assert sorted(r["v"] for r in rows.collect()) == ["a", "b", "c", "d", "x", "y"]
 
 
 def test_dated_names_step_finished_periods():

@@ -33,3 +33,17 @@ def test_tail_rereads_a_truncated_file(spark, tmp_path):
     tail_lines_stream(spark, str(root), out, ckpt)
     got = _lines(spark, out)
     assert ("/y.log", 0, b"new", 4) in got and len(got) == 3
+
+
+def test_a_flushed_fragment_is_not_read_again(tmp_path):
+    from sluice.sources.tail import TailReader
+
+    log = tmp_path / "a.log"
+    log.write_bytes(b"one\ntw")
+    flushed = TailReader({"path": str(tmp_path), "flushPartial": "true"}).latestOffset()
+    reader = TailReader({"path": str(tmp_path)})
+    stale = reader.latestOffset()
+    assert reader.partitions(flushed, stale) == []
+    log.write_bytes(b"one\ntwo\nthree\n")
+    lines = [row[2] for part in reader.partitions(stale, reader.latestOffset()) for row in reader.read(part)]
+    assert lines == [b"o", b"three"]
