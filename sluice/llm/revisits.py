@@ -73,11 +73,12 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("range", "url").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     within = ranged.withColumn("found", F.max_by(response, newest).over(earlier))
 
-    # URLs that go on in a later range; there are fewer of them than ranges.
-    spread = ranged.groupBy("url").agg(F.min("range").alias("low"), F.max("range").alias("high")).where("low < high")
-    last = ranged.join(spread.select("url"), "url").groupBy("url", "range").agg(F.max_by(response, newest).alias("last"))
+    # One row per URL and range; only URLs that go on in a later range have several.
+    last = ranged.groupBy("url", "range").agg(F.max_by(response, newest).alias("last"))
     before = Window.partitionBy("url").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last.select("url", "range", F.last("last", ignorenulls=True).over(before).alias("carried"))
+    carried = last.select("url", "range", F.last("last", ignorenulls=True).over(before).alias("carried")).where(
+        "carried IS NOT NULL"
+    )
 
     revisit = F.col("capture")
     found = (
