@@ -123,7 +123,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = path_templates(split).withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
     rows = staged(ruled.select("page_id", "host", "path", "template", "found.*"), "urls")
-    shares = template_shares(rows)
+    # Written first, so that the join can split a template that holds a large share of all pages.
+    shares = staged(template_shares(rows), "shares")
     by_template = F.when(F.col("share") >= BLOCKED_FROM, "block").otherwise("allow")
     return rows.join(shares, ["host", "template"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", by_template).alias("verdict"), F.col("share").alias("blocked_share")
