@@ -64,11 +64,13 @@ def path_templates(pages: DataFrame) -> DataFrame:
     rows = pages.withColumn("parts", _segments(F.col("path")))
     words = rows.select("host", F.posexplode("parts").alias("depth", "part")).groupBy("host", "depth", "part").count()
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    kept = (
+    # Written first, so that the join can split a host that holds a large share of all pages.
+    kept = staged(
         words.join(totals, "host")
         .where((F.col("count") >= LEAST_PAGES) & (F.col("count") >= F.col("pages") * LEAST_SHARE))
         .groupBy("host")
-        .agg(F.collect_set(F.concat_ws(":", "depth", "part")).alias("kept"))
+        .agg(F.collect_set(F.concat_ws(":", "depth", "part")).alias("kept")),
+        "words",
     )
     keep = lambda part, depth: F.when(F.array_contains("kept", F.concat_ws(":", depth, part)), part).otherwise("*")
     return rows.join(kept, "host", "left").withColumn("template", F.transform("parts", keep)).drop("parts", "kept")
