@@ -257,8 +257,12 @@ def data_sets_with_templates(sets: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def flow_records(joined: DataFrame) -> DataFrame:
-    """One row per field of every data record.
+_SET_KEYS = ["exporter", "seq", "version", "set_index"]
+_LAYOUT = ["enterprise_ids", "field_ids", "lengths", "offsets", "float_kinds"]
+
+
+def cut_records(joined: DataFrame) -> DataFrame:
+    """One row per data record, with its layout and its bytes.
 
     Fixed layouts are cut in Spark: the record count is the set length over
     the record length (trailing padding dropped), each record is a
@@ -270,28 +274,30 @@ def flow_records(joined: DataFrame) -> DataFrame:
     """
     body, reclen, var = F.col("body"), F.col("record_length"), F.col("variable")
     walked = flow_codec.variable_records(F.when(var, body), F.when(var, F.col("lengths")))
-    keys = ["exporter", "seq", "version", "set_index"]
-    layout = ["enterprise_ids", "field_ids", "lengths", "offsets", "float_kinds"]
-    sets = joined.select(*keys, *layout, "variable", "record_length", "body", walked.alias("_walked"))
+    sets = joined.select(*_SET_KEYS, *_LAYOUT, "variable", "record_length", "body", walked.alias("_walked"))
     count = F.when(var, F.size("_walked")).when(reclen > 0, F.floor(F.octet_length(body) / reclen)).cast("int")
     numbered = sets.select(
         "*", F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))).alias("record_index")
     )
-    records = numbered.select(
-        *keys, *layout, "variable", "record_index",
+    return numbered.select(
+        *_SET_KEYS, *_LAYOUT, "variable", "record_index",
         F.when(~var, F.substring(body, F.col("record_index") * reclen + 1, reclen)).alias("_record"),
         F.when(var, F.element_at("_walked", F.col("record_index") + 1)).alias("_fields"),
     )
-    fields = records.select(
-        *keys, "record_index", "variable", "_record", "_fields",
-        F.posexplode(F.arrays_zip(*layout)).alias("field_index", "f"),
+
+
+def flow_records(joined: DataFrame) -> DataFrame:
+    """One row per field of every data record."""
+    fields = cut_records(joined).select(
+        *_SET_KEYS, "record_index", "variable", "_record", "_fields",
+        F.posexplode(F.arrays_zip(*_LAYOUT)).alias("field_index", "f"),
     )
     raw = F.when(
         F.col("variable"), F.element_at("_fields", F.col("field_index") + 1)
     ).otherwise(F.substring("_record", F.col("f.offsets") + 1, F.col("f.lengths")))
     kind = F.col("f.float_kinds")
     shaped = fields.select(
-        *keys,
+        *_SET_KEYS,
         F.col("record_index").cast("int").alias("record_index"),
         F.col("field_index").cast("int").alias("field_index"),
         F.col("f.enterprise_ids").alias("enterprise_id"),
@@ -312,6 +318,69 @@ def flow_fields(datagrams: DataFrame, elements: DataFrame) -> DataFrame:
     return flow_records(joined)
 
 
+# ------------------------------------------------------------------ common columns
+
+# Standard fields that give each common column, with their least and most bytes.
+COMMON_FIELDS = {
+    "src_addr": {8: (4, 4), 27: (16, 16)},
+    "dst_addr": {12: (4, 4), 28: (16, 16)},
+    "src_port": {7: (1, 2)},
+    "dst_port": {11: (1, 2)},
+    "protocol": {4: (1, 1)},
+    "packets": {2: (1, 8)},
+    "bytes": {1: (1, 8)},
+}
+COMMON_COLUMNS = ["exporter", "seq", "version", "set_index", "record_index", *COMMON_FIELDS]
+
+
+def common_columns(records: DataFrame) -> DataFrame:
+    """Addresses, ports, protocol and counters of v9 and IPFIX data records, one row each.
+
+    The first field of a record that is of the right kind and length gives the
+    value. Records are never taken apart into field rows, so nothing is grouped.
+    """
+    cut = F.transform(
+        F.arrays_zip("offsets", "lengths"), lambda f: F.substring(F.col("_record"), f["offsets"] + 1, f["lengths"])
+    )
+    wanted = [i for fields in COMMON_FIELDS.values() for i in fields]
+    fields = records.withColumn("raw", F.when(F.col("variable"), F.col("_fields")).otherwise(cut)).withColumn(
+        "given",
+        F.filter(
+            F.arrays_zip("enterprise_ids", "field_ids", "raw"),
+            lambda f: (f["enterprise_ids"] == 0) & f["field_ids"].isin(wanted),
+        ),
+    )
+
+    def first(name: str) -> Column:
+        def fits(f: Column) -> Column:
+            found = F.lit(False)
+            for field, (least, most) in COMMON_FIELDS[name].items():
+                found = found | ((f["field_ids"] == field) & F.octet_length(f["raw"]).between(least, most))
+            return found
+
+        return F.get(F.filter("given", fits), F.lit(0))["raw"]
+
+    picked = fields.select(*COMMON_COLUMNS[:5], *[first(name).alias(name) for name in COMMON_FIELDS])
+    return picked.select(
+        "exporter", "seq", "version", "set_index", F.col("record_index").cast("int").alias("record_index"),
+        *[net.ip_text(name).alias(name) for name in ("src_addr", "dst_addr")],
+        *[net.unsigned_long(name).cast("int").alias(name) for name in ("src_port", "dst_port", "protocol")],
+        *[net.unsigned_int(name).alias(name) for name in ("packets", "bytes")],
+    )
+
+
+def flows_all_versions(datagrams: DataFrame) -> DataFrame:
+    """Flow records of every export version with the same columns (``COMMON_COLUMNS``)."""
+    fixed = flows_fixed(datagrams).select(
+        "exporter", "seq", "version", F.lit(0).alias("set_index"), F.col("flow_index").alias("record_index"),
+        "src_addr", "dst_addr", "src_port", "dst_port", "protocol",
+        *[F.col(c).cast("decimal(20,0)").alias(c) for c in ("packets", "bytes")],
+    )
+    sets = flow_sets(datagrams)
+    joined = data_sets_with_templates(sets, template_ranges(flow_templates(sets)))
+    return fixed.unionByName(common_columns(cut_records(joined)))
+
+
 # ------------------------------------------------------------------ values
 
 INT_SIZES = {"unsigned8": 1, "unsigned16": 2, "unsigned32": 4, "unsigned64": 8,

@@ -138,7 +138,7 @@ def snmp_table(varbinds: DataFrame, fields: DataFrame, index_as_tag: bool = True
 
     Repeated answers count once; answers with neither a number nor bytes are
     skipped. Table rows inherit the listed scalar tags of the same agent and
-    poll.
+    poll, and carry their index as a tag if asked for.
     """
     rows = _field_rows(fields)
     lookup, lengths = _lookup(rows)
@@ -195,7 +195,8 @@ def snmp_table(varbinds: DataFrame, fields: DataFrame, index_as_tag: bool = True
             ).otherwise(F.col("tags")),
         )
     if index_as_tag:
-        grouped = grouped.withColumn("tags", F.map_concat("tags", F.create_map(F.lit("index"), F.col("oid_index"))))
+        with_index = F.map_concat("tags", F.create_map(F.lit("index"), F.col("oid_index")))
+        grouped = grouped.withColumn("tags", F.when(F.col("snmp_table") != "", with_index).otherwise(F.col("tags")))
     return grouped.select(
         F.col("agent").alias("agent_host"),
         F.col("polled_at").alias("timestamp"),

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
+from sluice.functions.ids import mssql_uuid
+
 
 def label_names(key: str) -> list[str]:
     """Pieces of a label key split on dots and white space, empty pieces dropped."""
@@ -154,3 +156,34 @@ def coerce_columns(values: Column, schema: str, fill_defaults: bool = True) -> l
         coerce_value(F.try_element_at(values, F.lit(name)), dtype, fill_defaults).alias(name)
         for name, dtype in parse_coerce_schema(schema)
     ]
+
+
+# Declared database types by the kind of column they become; all others become text.
+DECLARED_TYPES = {
+    "bigint": ("TINYINT", "SMALLINT", "MEDIUMINT", "INT", "INTEGER", "BIGINT"),
+    "double": ("FLOAT", "REAL", "DOUBLE"),
+    "boolean": ("BOOL", "BOOLEAN"),
+    "timestamp": ("DATE", "DATETIME", "TIMESTAMP", "TIME"),
+    "uuid": ("UNIQUEIDENTIFIER",),
+}
+DECLARED_DEFAULTS = {"bigint": 0, "double": 0.0, "boolean": False, "timestamp": "0001-01-01 00:00:00", "string": ""}
+
+
+def declared_columns(declared: dict[str, str]) -> list[Column]:
+    """Source columns typed as their database declares them, nulls as the type's default.
+
+    ``declared`` is column name -> declared type; a length such as
+    ``VARCHAR(20)`` is ignored. The read marker ``INCREMENTAL`` is dropped.
+    """
+    kinds = {name: kind for kind, names in DECLARED_TYPES.items() for name in names}
+    columns = []
+    for name, type_name in declared.items():
+        if name.upper() == "INCREMENTAL":
+            continue
+        kind = kinds.get(type_name.split("(")[0].strip().upper(), "string")
+        if kind == "uuid":
+            value = mssql_uuid(F.col(name))
+        else:
+            value = F.coalesce(F.col(name).cast(kind), F.lit(DECLARED_DEFAULTS[kind]).cast(kind))
+        columns.append(value.alias(name))
+    return columns

@@ -33,6 +33,11 @@ def cdc_row_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.row_images(cdc.cdc_events(cdc_entries(spark, data_dir)))
 
 
+def replica_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row changes that name no row and so are missing from the table copies."""
+    return cdc.changes_without_id(cdc_entries(spark, data_dir))
+
+
 ORDERS_LIVE_SCHEMA = "id l, customer_id l, status s, amount f"
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.flowtext import protocol_name, tcp_flags_text
 from sluice.operators import flows
 from sluice.operators.stats import hour_text
 from sluice.session import prepare_session, read_table
+from sluice.sinks.tables import stored
 
 
 def datagrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +100,35 @@ def flow_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_fields(spark, data_dir).select(
         "exporter", "seq", "set_index", "record_index", "field_index", "name", "type", "value"
     )
+
+
+def flows_all_versions_to_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Flow records of all export versions, appended to a catalog table and read from it.
+
+    Without a name the rows go to a new table.
+    """
+    return stored(flows.flows_all_versions(datagrams(spark, data_dir)), table or "flow_records", new=table is None)
+
+
+def top_talkers(datagrams: DataFrame, most: int = 10) -> DataFrame:
+    """The source addresses that sent the most bytes through each exporter on each day.
+
+    Bytes are summed per datagram before its day is looked up, so the join
+    moves one row per datagram and address instead of one per flow.
+    """
+    sent = flows.flows_all_versions(datagrams).where("src_addr IS NOT NULL").groupBy("exporter", "seq", "src_addr").agg(
+        F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"), F.count("*").alias("flows")
+    )
+    days = datagrams.groupBy("exporter", "seq").agg(F.to_date(F.min("received_at")).alias("day"))
+    sums = sent.join(days, ["exporter", "seq"]).groupBy("day", "exporter", "src_addr").agg(
+        F.sum("bytes").cast("decimal(30,0)").alias("bytes"), F.sum("flows").alias("flows")
+    )
+    rank = F.row_number().over(Window.partitionBy("day", "exporter").orderBy(F.desc("bytes"), "src_addr"))
+    return sums.withColumn("rank", rank).where(F.col("rank") <= most).select(
+        "day", "exporter", "rank", "src_addr", "bytes", "flows"
+    )
+
+
+def top_talkers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest source addresses per exporter and day."""
+    return top_talkers(datagrams(spark, data_dir))

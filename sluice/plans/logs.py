@@ -16,7 +16,7 @@ from sluice.functions import text as T
 from sluice.functions import wire
 from sluice.functions.times import with_event_time
 from sluice.operators import enrich, filters, stats, transforms
-from sluice.operators.envelope import envelope
+from sluice.operators.envelope import ENVELOPE_FIELDS, envelope
 from sluice.session import prepare_session, read_table
 
 # File names the folder reader takes: an unanchored match of this pattern on
@@ -157,6 +157,13 @@ def device_errors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("hour", "vendor", "records_in", "delivered", "errors")
 
 
+def device_documents(records: DataFrame, devices: DataFrame) -> DataFrame:
+    """Envelopes with the attributes of their device as one JSON document each, nulls left out."""
+    enriched, _ = enrich.vendor_enrich(records, devices)
+    document = F.to_json(F.struct(*ENVELOPE_FIELDS, *enrich.DEVICE_FIELDS))
+    return enriched.select("line_id", "_error", document.alias("document"))
+
+
 # ---------------------------------------------------------------- folder job
 
 

@@ -9,17 +9,23 @@ from sluice.functions import wire
 from sluice.operators import snmp
 from sluice.operators.envelope import envelope
 from sluice.session import prepare_session, read_table
+from sluice.sinks.tables import stored
 
 
-def snmp_poll_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poll answers as table rows: index as a tag, sysName inherited by table rows."""
+def snmp_poll_to_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Poll answers as table rows, appended to a catalog table and read from it.
+
+    Table rows have their index as a tag and inherit sysName. Without a name
+    the rows go to a new table.
+    """
     prepare_session(spark)
-    return snmp.snmp_table(
+    rows = snmp.snmp_table(
         read_table(spark, data_dir, "varbinds"),
         read_table(spark, data_dir, "snmp_fields"),
         index_as_tag=True,
         inherit_tags=["sysName"],
     )
+    return stored(rows, table or "snmp_rows", new=table is None)
 
 
 def snmp_traps_to_kafka(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.filters import accepted
+from sluice.session import checkpoint_root
 
 ENVELOPE_TEXT_COLUMNS = ["collect_time", "collect_ip", "eqpt_ip", "collect_expmatch", "message"]
 
@@ -107,3 +110,18 @@ def append_to_table(rows: DataFrame, table: str, location: str | None = None) ->
         rows.write.option("path", f"{location.rstrip('/')}/{table}").saveAsTable(table)
     else:
         rows.write.saveAsTable(table)
+
+
+def stored(rows: DataFrame, table: str, new: bool = False) -> DataFrame:
+    """Append rows to a catalog table and return the table.
+
+    ``new`` makes a table of its own for this call, named after ``table``, with
+    its files below the shared checkpoint folder.
+    """
+    spark = rows.sparkSession
+    if not new:
+        append_to_table(rows, table)
+        return spark.table(table)
+    name = f"{table}_{uuid.uuid4().hex[:12]}"
+    append_to_table(rows, name, f"{checkpoint_root(spark)}/tables")
+    return spark.table(name)

@@ -9,6 +9,8 @@ that shape.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, MapType,
@@ -18,6 +20,7 @@ from sluice.functions.text import is_blank, utf8_text
 from sluice.functions.wire import json_string
 from sluice.operators import filters
 from sluice.operators.envelope import envelope
+from sluice.sources.http import http_fetch, urllib_transport
 
 # ------------------------------------------------------------------ Kafka and Pulsar
 
@@ -188,3 +191,31 @@ def elastic_slice(docs: DataFrame, time_key: str | None = None, start=None, end=
             cond = cond & (F.col(offset_key) < F.lit(hi))
         return docs.filter(cond)
     return docs
+
+
+def key_range_requests(spark: SparkSession, key: str, lowest: int | None, highest: int | None,
+                       size: int = 1000) -> DataFrame:
+    """One search request for every range of ``size`` keys: ``range_start, request_json``.
+
+    Ranges start at multiples of ``size`` and are half open, so each document
+    is asked for once. No keys give no requests.
+    """
+    first, last = (0, 0) if lowest is None else (lowest // size * size, highest + 1)
+    start = F.col("id").cast("string")
+    query = F.concat(
+        F.lit('{"query":{"bool":{"filter":[{"range":{' + json.dumps(key) + ':{"gte":'), start,
+        F.lit(',"lt":'), (F.col("id") + size).cast("string"), F.lit('}}}]}},"size":' + str(size) + "}"),
+    )
+    return spark.range(first, last, size).select(F.col("id").alias("range_start"), query.alias("request_json"))
+
+
+def search_documents(requests: DataFrame, url: str, transport_factory=urllib_transport, attempts: int = 10,
+                     ) -> tuple[DataFrame, DataFrame]:
+    """(answers, rejects) of search requests; an answer lists its ``documents`` as JSON texts."""
+    posted = requests.withColumns({
+        "url": F.lit(url), "method": F.lit("POST"), "body": F.col("request_json"),
+        "headers": F.create_map(F.lit("Content-Type"), F.lit("application/json")),
+    })
+    ok, bad = http_fetch(posted, transport_factory, attempts, None, ["range_start", "request_json"])
+    hits = F.from_json(F.decode("body", "UTF-8"), "hits struct<hits:array<struct<_source:string>>>")["hits"]["hits"]
+    return ok.select("range_start", "request_json", F.transform(hits, lambda h: h["_source"]).alias("documents")), bad

@@ -8,6 +8,8 @@ callable taking the request as a dict and returning ``(status, body bytes)``.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import urllib.request
 from collections.abc import Callable
 
@@ -44,12 +46,43 @@ def urllib_transport() -> Transport:
     return send
 
 
+def multipart_form(body: str | None) -> tuple[str, bytes]:
+    """A JSON object as a multipart form: its content type and bytes.
+
+    Every key is a field. Text is sent as it is, other values as JSON; the
+    boundary occurs nowhere in the body.
+    """
+    fields = json.loads(body or "{}")
+    texts = {name: value if isinstance(value, str) else json.dumps(value) for name, value in fields.items()}
+    boundary = hashlib.sha256((body or "").encode("utf-8", "surrogatepass")).hexdigest()
+    while any(boundary in text for pair in texts.items() for text in pair):
+        boundary = hashlib.sha256(boundary.encode()).hexdigest()
+    form = []
+    for name, text in texts.items():
+        quoted = name.replace('"', "%22").replace("\r", "%0D").replace("\n", "%0A")
+        form.append(f'--{boundary}\r\nContent-Disposition: form-data; name="{quoted}"\r\n\r\n{text}\r\n')
+    data = "".join([*form, f"--{boundary}--\r\n"]).encode("utf-8", "surrogatepass")
+    return f"multipart/form-data; boundary={boundary}", data
+
+
+def _as_sent(request: dict) -> dict:
+    """The request as it is sent: a JSON body becomes a form if its content type asks for one."""
+    headers = dict(request.get("headers") or {})
+    kind = next((k for k, v in headers.items() if k.lower() == "content-type" and (v or "").lower().strip() == "multipart/form-data"), None)
+    if kind is None:
+        return request
+    headers[kind], body = multipart_form(request.get("body"))
+    return request | {"headers": headers, "body": body}
+
+
 def http_fetch(requests: DataFrame, transport_factory: Callable[[], Transport] = urllib_transport,
-               attempts: int = 10, max_bytes: int = MAX_RECORD_BYTES, keep: list[str] | None = None
+               attempts: int = 10, max_bytes: int | None = MAX_RECORD_BYTES, keep: list[str] | None = None
                ) -> tuple[DataFrame, DataFrame]:
     """(responses, rejects). A request succeeds only with status 200 within ``attempts`` tries.
 
-    Responses larger than ``max_bytes`` are rejects too. ``keep`` columns of the
+    Responses larger than ``max_bytes`` are rejects too, unless it is none. A
+    request with the content type ``multipart/form-data`` sends the fields of
+    its JSON body as a form. ``keep`` columns of the
     request are carried to both outputs.
     """
     keep = keep or []
@@ -73,16 +106,16 @@ def http_fetch(requests: DataFrame, transport_factory: Callable[[], Transport] =
             rows = batch.to_pylist()
             out = {f.name: [] for f in arrow_schema}
             for req in rows:
-                status, body, tries = 0, b"", 0
+                status, body, tries, sent = 0, b"", 0, _as_sent(req)
                 while tries < attempts:
                     tries += 1
-                    status, body = send(req)
+                    status, body = send(sent)
                     if status == 200:
                         break
                 reject = None
                 if status != 200:
                     reject, body = f"status {status} after {tries} attempts", None
-                elif body is not None and len(body) > max_bytes:
+                elif max_bytes is not None and body is not None and len(body) > max_bytes:
                     reject, body = "oversize", None
                 for k in keep:
                     out[k].append(req.get(k))
@@ -104,7 +137,10 @@ def http_fetch(requests: DataFrame, transport_factory: Callable[[], Transport] =
 
 def soap_fetch(requests: DataFrame, body_node: str, transport_factory: Callable[[], Transport] = urllib_transport,
                attempts: int = 10, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """POST SOAP requests as text/xml and list the children of ``body_node`` as (tag, text)."""
+    """POST SOAP requests as text/xml and list the children of ``body_node`` as (tag, text).
+
+    An answer that is no well-formed XML is a reject.
+    """
     posted = requests.withColumn("method", F.lit("POST")).withColumn(
         "headers", F.create_map(F.lit("Content-Type"), F.lit("text/xml; charset=utf-8"))
     )
@@ -122,4 +158,6 @@ def soap_fetch(requests: DataFrame, body_node: str, transport_factory: Callable[
 
         return pd.Series([one(b) for b in bodies])
 
-    return ok.withColumn("children", children(F.col("body"))), bad
+    read = ok.withColumn("children", children(F.col("body")))
+    broken = read.filter(F.col("children").isNull()).select(*bad.columns[:-1], F.lit("not XML").alias("reject"))
+    return read.filter(F.col("children").isNotNull()), bad.unionByName(broken)

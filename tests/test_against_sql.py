@@ -5,7 +5,7 @@ import os
 import pytest
 
 from sql_check import assert_same
-from sluice.plans import cdc, logs, tables
+from sluice.plans import cdc, logs, reports, tables
 
 CASES = [
     (logs.hourly_in, logs.RECORDS_READ_PER_JOB_HOUR_SQL, ["log_lines"]),
@@ -27,6 +27,10 @@ CASES = [
     (tables.ordinal_page, tables.ORDINAL_PAGE_SQL, ["orders"]),
     (tables.run_totals, tables.READ_AND_SENT_PER_JOB_SQL, ["collector_reports"]),
     (tables.mssql_uuid, tables.UUID_TEXT_PER_DATAGRAM_SQL, ["datagrams"]),
+    (reports.device_heartbeat, reports.DEVICE_HEARTBEAT_SQL, ["log_lines", "devices"]),
+    (reports.delivery_loss_daily, reports.DELIVERY_LOSS_SQL, ["collector_reports"]),
+    (reports.web_access_errors_hourly, reports.WEB_ACCESS_ERRORS_SQL, ["log_lines"]),
+    (reports.interface_traffic_rates, reports.INTERFACE_TRAFFIC_SQL, ["varbinds"]),
     (cdc.shop_changes_to_kafka, cdc.FORWARDED_CHANGES_SQL, ["cdc_entries"]),
 ]
 

@@ -87,3 +87,40 @@ def test_odd_tables_decode_like_the_rules(spark, data_root):
     assert templates == sorted(ref.template_flows(_datagrams(odd))[0])
     rejects = {(r.exporter, r.reason): r.datagrams for r in flows.flow_datagram_rejects(spark, odd).collect()}
     assert rejects == dict(ref.reject_counts(_datagrams(odd)))
+
+
+def test_common_columns_equal_the_first_fitting_field(spark, data_root):
+    import ipaddress
+    from collections import Counter, defaultdict
+
+    from sluice.plans import flows as jobs
+
+    ids = {8: ("src_addr", 4), 27: ("src_addr", 16), 12: ("dst_addr", 4), 28: ("dst_addr", 16), 7: ("src_port", 2),
+           11: ("dst_port", 2), 4: ("protocol", 1), 2: ("packets", 8), 1: ("bytes", 8)}
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        want = defaultdict(dict)
+        for r in sorted(jobs.decoded_fields(spark, data_dir).collect(), key=lambda r: r.field_index):
+            row, raw = want[r.exporter, r.seq, r.set_index, r.record_index], bytes(r.raw)
+            name, most = ids.get(r.field_id, (None, 0)) if r.enterprise_id == 0 else (None, 0)
+            if name and name not in row:
+                if name.endswith("addr"):
+                    if len(raw) == most:
+                        row[name] = str(ipaddress.ip_address(raw))
+                elif 1 <= len(raw) <= most:
+                    row[name] = int.from_bytes(raw, "big")
+        fixed = {(r.exporter, r.seq, 0, r.flow_index): r for r in jobs.netflow_fixed_to_elastic(spark, data_dir).collect()}
+        rows = jobs.flows_all_versions_to_table(spark, data_dir).collect()
+        assert len(rows) == len(want) + len(fixed)
+        for r in rows:
+            key = (r.exporter, r.seq, r.set_index, r.record_index)
+            source = want[key] if r.version >= 9 else fixed[key].asDict()
+            assert all(r[name] == source.get(name) for name, _ in ids.values()), (key, r, source)
+
+        days = {(r.exporter, r.seq): r.received_at.date() for r in jobs.datagrams(spark, data_dir).collect()}
+        sums = defaultdict(Counter)
+        for r in rows:
+            if r.src_addr is not None:
+                sums[days[r.exporter, r.seq], r.exporter][r.src_addr] += int(r.bytes or 0)
+        top = {(d, e, i): pair for (d, e), c in sums.items() for i, pair in enumerate(sorted(c.items(), key=lambda p: (-p[1], p[0]))[:10], 1)}
+        assert {(r.day, r.exporter, r.rank): (r.src_addr, int(r.bytes)) for r in jobs.top_talkers_daily(spark, data_dir).collect()} == top

@@ -79,7 +79,7 @@ def expected_rows(data_dir, inherit=("sysName",)):
                 for name in inherit:
                     if name in scalar[0]:
                         t.setdefault(name, scalar[0][name])
-        t["index"] = index
+            t["index"] = index
         out[(agent, polled, table, index)] = (t, flds)
     return out
 
