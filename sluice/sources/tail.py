@@ -3,35 +3,37 @@
 Spark's file source reads each file once and ignores appends, so this source
 tracks a byte position per file. An offset is ``{path: position}``; each
 micro-batch reads, per file, the bytes from the saved position up to the last
-complete line, as one input partition per file. A partial last line stays in
-the file until its newline arrives, or until a run asks to flush it at the end
-of input. A file that shrank below its saved position is read again from 0.
+complete line, in ranges that tasks share. A partial last line stays in the
+file until its newline arrives, or until a run asks to flush it at the end of
+input. A file that shrank below its saved position is read again from 0.
 
-The folder must be on storage every executor can read (a shared mount);
-listing and the tail scan for the last newline run on the Spark driver and
-touch only file sizes and final bytes.
+The folder is a path or URI on storage that every executor can read. Listing
+and the search for the last newline run on the Spark driver and touch only
+names, sizes and the final bytes of files that grew.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import re
 
+import pyarrow.fs as pafs
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from sluice.sources import ranges
+from sluice.sources.ranges import RANGE_BYTES, file_system, range_lines
+
 TAIL_SCHEMA = "source_path string, byte_offset bigint, line binary, line_bytes bigint"
 _SCAN = 64 * 1024
 
 
-def _last_line_end(path: str, size: int) -> int:
+def _last_line_end(fs: pafs.FileSystem, path: str, size: int) -> int:
     """Position just after the last '\\n' in the file, or 0."""
-    with open(path, "rb") as f:
+    with fs.open_input_file(path) as f:
         end = size
         while end > 0:
             start = max(0, end - _SCAN)
-            f.seek(start)
-            chunk = f.read(end - start)
-            i = chunk.rfind(b"\n")
+            i = f.read_at(end - start, start).rfind(b"\n")
             if i >= 0:
                 return start + i + 1
             end = start
@@ -39,69 +41,94 @@ def _last_line_end(path: str, size: int) -> int:
 
 
 class FileRange(InputPartition):
-    def __init__(self, path: str, name: str, start: int, end: int):
-        self.path, self.name, self.start, self.end = path, name, start, end
+    """Lines that begin in ``[start, end)``, of a file read from ``first`` to ``stop``."""
+
+    def __init__(self, path: str, name: str, start: int, end: int, first: int, stop: int):
+        self.path, self.name, self.start, self.end, self.first, self.stop = path, name, start, end, first, stop
 
 
 class TailReader(DataSourceStreamReader):
+    """Options: ``path``, ``nameRegex``, ``flushPartial``, ``relativePaths``, ``rangeBytes``, ``positionsFile``.
+
+    A flush passes on a last line without its end, so the next run may find a
+    smaller offset than the one saved. ``positionsFile`` keeps how far the
+    latest batch really got, so that no later run passes on these bytes again.
+    """
+
     def __init__(self, options: dict):
         self.root = options["path"]
-        self.reached: dict[str, int] = {}
         self.name_regex = re.compile(options.get("nameRegex", ".*"))
         self.flush = options.get("flushPartial", "false").lower() == "true"
         self.relative = options.get("relativePaths", "false").lower() == "true"
-
-    def _files(self):
-        for d, _, names in os.walk(self.root):
-            for n in sorted(names):
-                if self.name_regex.search(n):
-                    yield os.path.join(d, n)
+        self.range_bytes = int(options.get("rangeBytes", RANGE_BYTES))
+        self.positions_file = options.get("positionsFile")
+        self.latest: dict = {}
+        self.line_ends: dict[str, tuple[int, int]] = {}
 
     def _name(self, full: str) -> str:
         if not self.relative:
             return full
-        return "/" + os.path.relpath(full, self.root).replace(os.sep, "/")
+        return "/" + full[len(file_system(self.root)[1].rstrip("/")) :].lstrip("/")
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
+        fs, root = file_system(self.root)
         out = {}
-        for full in self._files():
-            size = os.path.getsize(full)
-            out[full] = size if self.flush else _last_line_end(full, size)
+        for info in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
+            if not info.is_file or not self.name_regex.search(info.base_name):
+                continue
+            size, end = self.line_ends.get(info.path, (-1, 0))
+            if size != info.size:
+                end = info.size if self.flush else _last_line_end(fs, info.path, info.size)
+                self.line_ends[info.path] = (info.size, end)
+            out[info.path] = end
         return out
 
+    def _latest_batch(self) -> dict:
+        """Offsets and true positions of the latest planned batch, empty if unknown."""
+        if self.positions_file and not self.latest:
+            fs, path = file_system(self.positions_file)
+            if fs.get_file_info(path).is_file:
+                with fs.open_input_stream(path) as f:
+                    try:
+                        self.latest = json.loads(f.read())
+                    except ValueError:  # cut short by a crash; the batch it described is planned again
+                        pass
+        return self.latest
+
+    def _save_batch(self, latest: dict) -> None:
+        self.latest = latest
+        if self.positions_file:
+            fs, path = file_system(self.positions_file)
+            with fs.open_output_stream(path) as f:
+                f.write(json.dumps(latest).encode())
+
     def partitions(self, start: dict, end: dict):
-        parts = []
+        latest = self._latest_batch()
+        if latest.get("end") == end:  # the same batch again
+            begins = latest["from"]
+        else:
+            begins = latest["to"] if latest.get("end") == start else start
+        fs, _ = file_system(self.root)
+        parts, origin, reached = [], {}, {}
         for full, stop in sorted(end.items()):
-            begin = int(start.get(full, 0))
-            begin = max(begin, self.reached.get(full, 0))
-            if stop < begin and os.path.getsize(full) < begin:
-                # The file shrank below the saved position: read it again.
-                begin = 0
-            # An earlier run may have passed on a last line without its end.
-            self.reached[full] = max(begin, int(stop))
-            if stop > begin:
-                parts.append(FileRange(full, self._name(full), begin, int(stop)))
+            begin = begins.get(full, 0)
+            if stop < begin and fs.get_file_info(full).size < begin:
+                begin = 0  # the file shrank below the saved position
+            origin[full], reached[full] = begin, max(begin, stop)
+            for at in range(begin, stop, self.range_bytes):
+                parts.append(FileRange(full, self._name(full), at, min(at + self.range_bytes, stop), begin, stop))
+        self._save_batch({"end": end, "from": origin, "to": reached})
         return parts
 
     def read(self, partition: FileRange):
-        with open(partition.path, "rb") as f:
-            f.seek(partition.start)
-            data = f.read(partition.end - partition.start)
-        pos = partition.start
-        for piece in re.split(rb"(?<=\n)", data):
-            if not piece:
-                continue
-            if piece.endswith(b"\r\n"):
-                line = piece[:-2]
-            elif piece.endswith(b"\n"):
-                line = piece[:-1]
-            else:
-                line = piece
-            yield (partition.name, pos, line, len(piece))
-            pos += len(piece)
+        fs, _ = file_system(self.root)
+        with fs.open_input_file(partition.path) as f:
+            for at, piece in range_lines(f, partition.start, partition.end, partition.first, partition.stop):
+                line = piece[:-2] if piece.endswith(b"\r\n") else piece.removesuffix(b"\n")
+                yield (partition.name, at, line, len(piece))
 
     def commit(self, end: dict) -> None:
         pass
@@ -128,5 +155,6 @@ def register(spark) -> None:
 
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    for module in (sys.modules[__name__], ranges):
+        cloudpickle.register_pickle_by_value(module)
     spark.dataSource.register(TailSource)

@@ -1,5 +1,6 @@
 """The tailing source: partial lines wait, restarts neither lose nor repeat, truncation rereads."""
 
+from sluice.sources.tail import TailReader
 from sluice.streaming.jobs import tail_lines_stream
 
 
@@ -35,15 +36,37 @@ def test_tail_rereads_a_truncated_file(spark, tmp_path):
     assert ("/y.log", 0, b"new", 4) in got and len(got) == 3
 
 
-def test_a_flushed_fragment_is_not_read_again(tmp_path):
-    from sluice.sources.tail import TailReader
-
-    log = tmp_path / "a.log"
+def test_a_flushed_fragment_is_never_read_again(spark, tmp_path):
+    root, out, ckpt = tmp_path / "logs", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    root.mkdir()
+    log = root / "a.log"
     log.write_bytes(b"one\ntw")
-    flushed = TailReader({"path": str(tmp_path), "flushPartial": "true"}).latestOffset()
-    reader = TailReader({"path": str(tmp_path)})
-    stale = reader.latestOffset()
-    assert reader.partitions(flushed, stale) == []
+    tail_lines_stream(spark, str(root), out, ckpt, flush_partial=True)
+    tail_lines_stream(spark, str(root), out, ckpt)  # saves an offset before the fragment
+    tail_lines_stream(spark, str(root), out, ckpt)
     log.write_bytes(b"one\ntwo\nthree\n")
-    lines = [row[2] for part in reader.partitions(stale, reader.latestOffset()) for row in reader.read(part)]
-    assert lines == [b"o", b"three"]
+    tail_lines_stream(spark, str(root), out, ckpt)
+    assert [row[1:3] for row in _lines(spark, out)] == [(0, b"one"), (4, b"tw"), (6, b"o"), (8, b"three")]
+
+
+def test_a_batch_planned_again_reads_the_same_bytes(tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "a.log").write_bytes(b"one\ntwo\n")
+    options = {"path": str(tmp_path / "logs"), "positionsFile": str(tmp_path / "positions.json")}
+    reader = TailReader(options)
+    end = reader.latestOffset()
+    ranges = [(p.start, p.end) for p in reader.partitions({}, end)]
+    assert ranges == [(p.start, p.end) for p in TailReader(options).partitions({}, end)] == [(0, 8)]
+    (tmp_path / "positions.json").write_bytes(b'{"end": ')  # as a crash would leave it
+    assert ranges == [(p.start, p.end) for p in TailReader(options).partitions({}, end)]
+
+
+def test_ranges_of_any_size_give_every_line_once(tmp_path):
+    content = b"one\n\ntwo\r\na rather long line\nx\nend"
+    (tmp_path / "a.log").write_bytes(content)
+    for size in range(1, len(content) + 2):
+        reader = TailReader({"path": str(tmp_path), "flushPartial": "true", "rangeBytes": str(size)})
+        parts = reader.partitions({}, reader.latestOffset())
+        rows = [row for part in parts for row in reader.read(part)]
+        assert [row[2] for row in rows] == [b"one", b"", b"two", b"a rather long line", b"x", b"end"]
+        assert [row[1] for row in rows] == [0, 4, 5, 10, 29, 31]
