@@ -1,10 +1,9 @@
 """SNMP: poll answers to table rows, and traps to one map per trap.
 
-Field definitions are configuration (a handful to a few thousand OIDs). They
-are checked for size and compiled into a literal lookup map, so matching each
-answer to its field is a projection: no join, no shuffle, whatever the number
-of answers. Rows are then assembled by one aggregation keyed by agent, poll,
-table and index, a group bounded by the number of fields.
+The same OIDs are answered poll after poll, so each different one is matched to
+its field once, and answers are joined with the result. Rows are then assembled
+by one aggregation keyed by agent, poll, table and index, a group bounded by
+the number of fields.
 """
 
 from __future__ import annotations
@@ -19,60 +18,27 @@ from sluice.functions import net
 from sluice.functions.common import let
 from sluice.functions.text import utf8_text
 
-# Most field definitions compiled into one job's lookup map.
-MAX_FIELDS = 50_000
 
+def match_fields(varbinds: DataFrame, fields: DataFrame) -> DataFrame:
+    """The field of every different OID: ``oid, _field``; OIDs of no field are left out.
 
-def _field_rows(fields: DataFrame) -> list:
-    if fields.count() > MAX_FIELDS:
-        raise ValueError(f"more than {MAX_FIELDS} SNMP field definitions")
-    return fields.select(
-        "snmp_table", "field_name", "field_oid", "field_oid_index_suffix", "field_is_tag", "field_conversion"
-    ).collect()
-
-
-def _lookup(rows) -> tuple[Column, list[int]]:
-    entries = []
-    lengths = set()
-    for r in rows:
-        entries += [
-            F.lit(r.field_oid),
-            F.struct(
-                F.lit(r.snmp_table or "").alias("snmp_table"),
-                F.lit(r.field_name).alias("name"),
-                F.lit(r.field_oid).alias("field_oid"),
-                F.lit(r.field_oid_index_suffix).cast("string").alias("suffix"),
-                F.lit(bool(r.field_is_tag)).alias("is_tag"),
-                F.lit(r.field_conversion).cast("string").alias("conversion"),
-            ),
-        ]
-        lengths.add(len(r.field_oid.split(".")))
-    return F.create_map(*entries), sorted(lengths, reverse=True)
-
-
-def match_field(oid: Column, lookup: Column, lengths: list[int]) -> Column:
-    """The field whose OID is the longest prefix of ``oid`` (scalars: exact match)."""
-
-    def by_parts(parts: Column) -> Column:
-        n = F.size(parts)
-
-        def checker(length: int):
-            # One-argument closure: higher-order functions pass an index as a
-            # second argument, so the length must not be a parameter.
-            def check(cand: Column) -> Column:
-                table = cand["snmp_table"]
-                fits = ((table == "") & (n == length)) | ((table != "") & (n > length))
-                return F.when(cand.isNotNull() & fits, cand)
-
-            return check
-
-        steps = []
-        for length in lengths:
-            key = F.array_join(F.slice(parts, 1, length), ".")
-            steps.append(F.when(n >= length, let(F.try_element_at(lookup, key), checker(length))))
-        return F.coalesce(*steps)
-
-    return let(F.split(oid, r"\."), by_parts)
+    A field of a table takes the OIDs below its own, a scalar field its own OID
+    alone. The longest field OID wins.
+    """
+    parts = F.split("oid", r"\.")
+    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "."))
+    asked = varbinds.select("oid").distinct().select("oid", F.explode(prefixes).alias("field_oid"))
+    known = fields.select(
+        "field_oid",
+        F.coalesce("snmp_table", F.lit("")).alias("snmp_table"),
+        F.col("field_name").alias("name"),
+        F.col("field_oid_index_suffix").alias("suffix"),
+        F.coalesce("field_is_tag", F.lit(False)).alias("is_tag"),
+        F.col("field_conversion").alias("conversion"),
+    )
+    fits = (F.col("snmp_table") == "") == (F.col("oid") == F.col("field_oid"))
+    field = F.struct(F.length("field_oid").alias("length"), *known.columns)
+    return asked.join(known, "field_oid").where(fits).groupBy("oid").agg(F.max(field).alias("_field"))
 
 
 def oid_index(oid: Column, field: Column) -> Column:
@@ -140,19 +106,16 @@ def snmp_table(varbinds: DataFrame, fields: DataFrame, index_as_tag: bool = True
     skipped. Table rows inherit the listed scalar tags of the same agent and
     poll, and carry their index as a tag if asked for.
     """
-    rows = _field_rows(fields)
-    lookup, lengths = _lookup(rows)
-    conversions = {r.field_conversion for r in rows if r.field_conversion}
-    # No filter sits between the field match and its uses: Catalyst would copy
-    # the match expression into every pushed-down predicate. Unmatched answers
-    # and empty values are dropped after the aggregation instead.
+    conversions = {r[0] for r in fields.select("field_conversion").distinct().collect() if r[0]}
     answers = (
+        # Matched before the shuffle, where few fields are a broadcast join.
+        varbinds.where("num IS NOT NULL OR bytes IS NOT NULL")
+        .join(match_fields(varbinds, fields), "oid")
         # Answers stored twice are whole-row copies, so a plain distinct removes
         # them. Hash-partitioning by (agent, poll) first lets the distinct, the
         # row aggregation and the poll window below share this one shuffle.
-        varbinds.repartition("agent", "polled_at").distinct()
-        .filter(F.col("num").isNotNull() | F.col("bytes").isNotNull())
-        .withColumn("_field", match_field(F.col("oid"), lookup, lengths))
+        .repartition("agent", "polled_at")
+        .distinct()
     )
     values = answers.select(
         "agent",
@@ -178,7 +141,7 @@ def snmp_table(varbinds: DataFrame, fields: DataFrame, index_as_tag: bool = True
             F.map_from_entries(F.collect_list(F.when(has_value & F.col("is_tag"), entry))).alias("tags"),
             F.map_from_entries(F.collect_list(F.when(has_value & ~F.col("is_tag"), entry))).alias("fields"),
         )
-        .filter(F.col("snmp_table").isNotNull() & ((F.size("tags") + F.size("fields")) > 0))
+        .filter((F.size("tags") + F.size("fields")) > 0)
     )
     inherit = list(inherit_tags or [])
     if inherit:
