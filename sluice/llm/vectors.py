@@ -136,8 +136,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
     members = members.withColumn("off", F.when(F.col("id") == F.col("head"), 0.0).otherwise(F.col("off")))
     groups = staged(members.groupBy("head").agg(F.sum("copies").alias("total"), F.max("off").alias("radius")), "groups")
 
-    top_keys = keys.join(groups.select(F.col("head").alias("id")), "id")
-    pairs = top_keys.alias("x").join(top_keys.alias("y"), "key").where("x.id < y.id").select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    # Members may lie within reach of another group whose head shares no key with theirs, so a group has the keys of them all.
+    group_keys = staged(keys.join(members.select("id", "head"), "id").select("head", "key").distinct(), "group-keys")
+    pairs = group_keys.alias("x").join(group_keys.alias("y"), "key").where("x.head < y.head").select(F.col("x.head").alias("a"), F.col("y.head").alias("b")).distinct()
     side = lambda name: groups.join(distinct.select(F.col("id").alias("head"), "vector"), "head").select(
         F.col("head").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("vector", "total", "radius")]
     )

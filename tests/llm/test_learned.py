@@ -56,3 +56,30 @@ def test_vectors_against_all_pairs(spark):
     assert counts[:200].sum() >= 0.9 * linked[:200].sum()
     assert all(found[len(rows) + i]["n_links"] == 0 and found[len(rows) + i]["kept"] for i in range(len(odd)))
     assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
+def links_between(spark, rows, group):
+    """Links between groups that were found, and those of all pairs; within a group all are."""
+    shared.prepare(spark)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked, same = unit @ unit.T >= 0.9, group[:, None] == group[None]
+    table = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")
+    found = sum(r["n_links"] for r in vectors.near_vectors(table).collect())
+    return found - ((linked & same).sum() - len(rows)), (linked & ~same).sum()
+
+
+def pairs_at(rng, n, cosines):
+    """Random unit vectors, and one at the given cosine to each."""
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows, away = unit(rng.standard_normal((n, 64))), rng.standard_normal((n, 64))
+    away = unit(away - (away * rows).sum(axis=1, keepdims=True) * rows)
+    return rows, cosines * rows + np.sqrt(1 - cosines**2) * away
+
+
+def test_vectors_link_across_groups_with_distant_heads(spark):
+    rng, n = np.random.default_rng(8), 500
+    a, b = pairs_at(rng, n, np.cos(np.radians(44)))
+    # Two tight groups 44 degrees apart, each with one member on the way to the other group.
+    rows = np.concatenate([part for s in (0, 0, 0, 0, 0.27) for part in ((1 - s) * a + s * b, s * a + (1 - s) * b)])
+    found, linked = links_between(spark, rows + rng.standard_normal(rows.shape) * 0.002, np.tile(np.arange(2 * n), 5))
+    assert linked >= 2 * n and 0.85 * linked <= found <= linked
