@@ -1,11 +1,12 @@
 """Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
 
 Rotations learned from a sample turn a vector into balanced binary codes. Each
-code is cut into blocks, and every block is the key of a table: vectors that
-share a key in any table are compared by their original values. Groups of
-nearly equal vectors are settled first. Their members lie so close to one head
-that all of them are linked, and another group often lies wholly within or
-beyond reach of all of them, so pairs within groups need not be formed.
+code is cut into blocks, and every block is the key of a table: vectors whose
+keys differ by one bit at most in any table are compared by their original
+values. Groups of nearly equal vectors are settled first. Their members lie so
+close to one head that all of them are linked, and another group often lies
+wholly within or beyond reach of all of them, so pairs within groups need not
+be formed.
 """
 
 from __future__ import annotations
@@ -138,7 +139,10 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
 
     # Members may lie within reach of another group whose head shares no key with theirs, so a group has the keys of them all.
     group_keys = staged(keys.join(members.select("id", "head"), "id").select("head", "key").distinct(), "group-keys")
-    pairs = group_keys.alias("x").join(group_keys.alias("y"), "key").where("x.head < y.head").select(F.col("x.head").alias("a"), F.col("y.head").alias("b")).distinct()
+    # Many pairs near the least cosine share no key, but hardly any differ by two bits or more in every key.
+    flips = F.array(*[F.lit(flip).cast("long") for flip in (0, *(1 << bit for bit in range(BLOCK_BITS)))])
+    probes = group_keys.select("head", F.explode(F.transform(flips, lambda flip: F.col("key").bitwiseXOR(flip))).alias("key"))
+    pairs = probes.alias("x").join(group_keys.alias("y"), "key").where("x.head < y.head").select(F.col("x.head").alias("a"), F.col("y.head").alias("b")).distinct()
     side = lambda name: groups.join(distinct.select(F.col("id").alias("head"), "vector"), "head").select(
         F.col("head").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("vector", "total", "radius")]
     )

@@ -83,3 +83,10 @@ def test_vectors_link_across_groups_with_distant_heads(spark):
     rows = np.concatenate([part for s in (0, 0, 0, 0, 0.27) for part in ((1 - s) * a + s * b, s * a + (1 - s) * b)])
     found, linked = links_between(spark, rows + rng.standard_normal(rows.shape) * 0.002, np.tile(np.arange(2 * n), 5))
     assert linked >= 2 * n and 0.85 * linked <= found <= linked
+
+
+def test_vectors_link_near_the_least_cosine(spark):
+    rng = np.random.default_rng(9)
+    rows = np.concatenate(pairs_at(rng, 3000, rng.uniform(0.9005, 0.92, (3000, 1))))
+    found, linked = links_between(spark, rows, np.arange(len(rows)))
+    assert linked >= 6000 and 0.98 * linked <= found <= linked
