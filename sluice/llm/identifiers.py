@@ -3,15 +3,17 @@
 E-mail and network addresses, card and phone numbers are found by their format.
 They are the seeds of a bootstrap: the words around them are patterns, each as
 trustworthy as the identifiers that stand in it are known to be of one kind.
-Other strings with digits that stand in trusted patterns become instances
-themselves, which gives further patterns their trust, round by round. Only
+Other strings with digits, words around an at sign and spelled-out addresses
+that stand in trusted patterns become instances themselves, which gives further patterns their trust, round by round. Only
 hashes of values leave the tasks that read the texts.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -23,6 +25,8 @@ from sluice.session import read_table
 
 #: Kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
+#: Kinds of candidates: numbers, and what may be an e-mail address.
+NUMBER, ADDRESS = -1, -2
 #: Rounds of scoring patterns by instances and instances by patterns.
 ROUNDS = 3
 #: Known instances that a pattern needs, and the score from which a new instance counts.
@@ -36,6 +40,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}").finditer
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++").finditer
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
 _OTHER = re.compile(r"[0-9][0-9A-Za-z().+/@_-]*+(?: [(0-9][0-9().-]*+)*+").finditer
+_SPELLED = re.compile(
+    r"(?<![\w.%+-])[\w.%+-]++(?: @ [\w-]++(?:\.[\w-]++)*+"
+    r"|(?: at | ?[(\[{]at[)\]}] ?)[\w-]++(?:(?: dot | ?[(\[{]dot[)\]}] ?|\.)[\w-]++)++)",
+    re.IGNORECASE,
+).finditer
+_AROUND = re.compile(r"(?<!\S)[^\s@]++@\S++").finditer
 _DIGIT = re.compile("[0-9]").search
 _NO_DIGIT = re.compile("[^0-9]+").sub
 
@@ -68,9 +78,29 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def other_addresses(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Whole words around an at sign, and addresses with the sign apart or spelled out."""
+    spans = [m.span() for m in _SPELLED(text)]
+    for match in _AROUND(text) if "@" in text else ():
+        word = match[0].rstrip(".,;:!?)>]}\"'")
+        start = match.start() + len(word) - len(word := word.lstrip("(<[{\"'"))
+        if not word.startswith("@") and not word.endswith("@"):
+            spans.append((start, start + len(word)))
+    taken = sorted((s, e) for _, s, e in known)
+    ends = list(accumulate((e for _, e in taken), max))
+    found, last = [], 0
+    for start, end in sorted(spans):
+        before = bisect_left(taken, (end,))
+        if start >= last and not (before and ends[before - 1] > start):
+            found.append((ADDRESS, start, end))
+            last = end
+    return found
+
+
 def other_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Strings with four digits or more outside the known spans: candidates of no kind (-1)."""
-    found, taken = [], sorted((s, e) for _, s, e in known)
+    """Candidates outside the known spans: possible addresses, and strings with four digits or more."""
+    found = other_addresses(text, known)
+    taken = sorted((s, e) for _, s, e in known + found)
     at = 0
     for match in _OTHER(text) if _DIGIT(text) else ():
         start, end = match.start(), match.start() + len(match[0].rstrip("().+/@_- "))
@@ -81,7 +111,7 @@ def other_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
             at += 1
         overlaps = at < len(taken) and taken[at][0] < end
         if not overlaps and sum(c.isdigit() for c in match[0]) >= 4:
-            found.append((-1, start, end))
+            found.append((NUMBER, start, end))
     return found
 
 
@@ -95,11 +125,8 @@ def patterns(text: str, start: int, end: int) -> list[str]:
 
 def _fits(kind: Column, digits: Column, at_sign: Column) -> Column:
     """Whether a new instance can be of a kind at all."""
-    return (
-        ((kind == 0) & at_sign)
-        | ((kind == 1) & digits.between(4, 12))
-        | ((kind == 2) & digits.between(12, 19))
-        | ((kind == 3) & digits.between(7, 15))
+    return F.when(at_sign, kind == 0).otherwise(
+        ((kind == 1) & digits.between(4, 12)) | ((kind == 2) & digits.between(12, 19)) | ((kind == 3) & digits.between(7, 15))
     )
 
 
@@ -131,14 +158,14 @@ def scan(docs: DataFrame) -> DataFrame:
     def mention(text: str, kind: int, start: int, end: int) -> dict:
         value = text[start:end]
         digits = _NO_DIGIT("", value)
-        key = xxhash.xxh64_intdigest((value if kind == 0 else digits).encode("utf-8", "surrogatepass"))
+        key = xxhash.xxh64_intdigest((value if kind in (0, ADDRESS) else digits).encode("utf-8", "surrogatepass"))
         return {
             "kind": kind,
             "start": start,
             "end": end,
             "value": key - (1 << 63),
             "digits": len(digits),
-            "at_sign": "@" in value,
+            "at_sign": kind in (0, ADDRESS),
             "patterns": patterns(text, start, end),
         }
 
@@ -161,7 +188,7 @@ def scan(docs: DataFrame) -> DataFrame:
 def new_instances(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Score the graph of patterns and values: ``value, kind`` of what was not known.
 
-    ``edges`` has distinct ``pattern, value, known``; ``known`` is a kind, or -1.
+    ``edges`` has distinct ``pattern, value, known``; ``known`` is a kind, or negative.
     A pattern's trust in a kind is the sum of its values' scores for it over the
     number of its values and one, given enough of them; a value's score is what
     its most trusted pattern gives it. Seeds keep their score of one.

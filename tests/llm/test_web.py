@@ -36,6 +36,17 @@ def test_contexts_reveal_numbers_of_other_formats(spark):
     assert identifiers.find_identifiers(docs.limit(0)).count() == 0
 
 
+def test_contexts_reveal_addresses_of_other_forms(spark):
+    shared.prepare(spark)
+    unseen = ["jane@localhost", "jane2024@localhost", "jane at example dot com", "jane [at] example.com", "jane @ localhost"]
+    texts = [f"Please write to {form} today" for form in unseen]
+    texts += ["Please write to me today", "log in as root@db1 first"] + [f"Please write to user{i}@example.com today" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in identifiers.find_identifiers(docs).collect()}
+    marked = [[texts[i][s["start"] : s["end"]] for s in rows[i]["spans"] if s["kind"] == 0] for i in range(7)]
+    assert marked == [[form] for form in unseen] + [[], []]
+
+
 def test_rules_and_templates(spark):
     shared.prepare(spark)
     made = [
