@@ -189,19 +189,20 @@ def new_instances(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Score the graph of patterns and values: ``value, kind`` of what was not known.
 
     ``edges`` has distinct ``pattern, value, known``; ``known`` is a kind, or negative.
-    A pattern's trust in a kind is the sum of its values' scores for it over the
-    number of its values and one, given enough of them; a value's score is what
-    its most trusted pattern gives it. Seeds keep their score of one.
+    A pattern's trust in a kind is the sum of its values' scores for it over one
+    more than the number of its values of any kind, given enough of them: values
+    not known yet do not count against it. A value's score is what its most
+    trusted pattern gives it. Seeds keep their score of one.
     """
     seeds = edges.where("known >= 0").select("value", F.col("known").alias("kind"), F.lit(1.0).alias("score")).distinct()
-    sizes = edges.groupBy("pattern").agg(F.countDistinct("value").alias("values"))
+    places = edges.select("pattern", "value").distinct()
     asked = staged(edges.where("known < 0").select("pattern", "value").distinct(), "asked")
     scores = seeds
     for _ in range(rounds):
+        held = places.join(scores, "value")
+        sizes = held.groupBy("pattern").agg(F.countDistinct("value").alias("values"))
         trust = (
-            edges.select("pattern", "value")
-            .join(scores, "value")
-            .groupBy("pattern", "kind")
+            held.groupBy("pattern", "kind")
             .agg(F.sum("score").alias("sum"), F.count("*").alias("known"))
             .where(F.col("known") >= LEAST_KNOWN)
             .join(sizes, "pattern")
@@ -211,7 +212,7 @@ def new_instances(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         new = staged(found.where("score >= 0.5"), "instances")
         if new.isEmpty():
             break
-        scores = seeds.unionByName(new)
+        scores = seeds.unionByName(new).groupBy("value", "kind").agg(F.max("score").alias("score"))
     best = F.max(F.struct("score", F.negative("kind").alias("kind"))).alias("best")
     return new.groupBy("value").agg(best).where(F.col("best.score") >= LEAST_SCORE).select(
         "value", F.negative("best.kind").alias("kind")

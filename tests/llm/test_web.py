@@ -36,6 +36,17 @@ def test_contexts_reveal_numbers_of_other_formats(spark):
     assert identifiers.find_identifiers(docs.limit(0)).count() == 0
 
 
+def test_contexts_reveal_as_many_numbers_as_are_known(spark):
+    shared.prepare(spark)
+    texts = [f"Please call the office at {form}-{1000 + i} today" for form in ("+1 (555) 010", "(555) 020") for i in range(30)]
+    # Known values of several kinds: their context gives nothing away.
+    texts += [f"the value was {v} here" for i in range(9) for v in (f"+1 555 030-{1000 + i}", f"10.0.0.{i}", f"555040{1000 + i}")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in identifiers.find_identifiers(docs).collect()}
+    assert all([texts[i][s["start"] : s["end"]] for s in rows[i]["spans"]] == [texts[i][26:-6]] for i in range(60))
+    assert all(rows[i]["spans"] == rows[i]["known"] for i in range(60, len(texts)))
+
+
 def test_contexts_reveal_addresses_of_other_forms(spark):
     shared.prepare(spark)
     unseen = ["jane@localhost", "jane2024@localhost", "jane at example dot com", "jane [at] example.com", "jane @ localhost"]
