@@ -28,8 +28,9 @@ RULES = (
 )
 #: Segments told apart; all deeper ones together are one wildcard.
 DEPTH = 6
-#: A segment is a word of its own when it has so many pages and this share of its host's.
-LEAST_PAGES, LEAST_SHARE = 5, 1 / 64
+#: A segment is a word of its own when so many pages of its host have it. The labels of a
+#: rarer one are too few to block, by themselves, the others that share its wildcard.
+LEAST_PAGES = 5
 #: Weight of the parent's share, in pages, and the share from which a template is blocked.
 PARENT_PAGES, BLOCKED_FROM = 4.0, 0.8
 
@@ -62,18 +63,16 @@ def _segments(path: Column) -> Column:
 def path_templates(pages: DataFrame) -> DataFrame:
     """Add ``template``, an array of segments, to rows with ``host`` and ``path``."""
     rows = pages.withColumn("parts", _segments(F.col("path")))
-    words = rows.select("host", F.posexplode("parts").alias("depth", "part")).groupBy("host", "depth", "part").count()
-    totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    # Written first, so that the join can split a host that holds a large share of all pages.
-    kept = staged(
-        words.join(totals, "host")
-        .where((F.col("count") >= LEAST_PAGES) & (F.col("count") >= F.col("pages") * LEAST_SHARE))
-        .groupBy("host")
-        .agg(F.collect_set(F.concat_ws(":", "depth", "part")).alias("kept")),
-        "words",
+    # Pages that differ in numbers only are one path. Tables are written first, so that joins can split large hosts.
+    paths = staged(rows.groupBy("host", "parts").agg(F.count("*").alias("pages")), "paths")
+    parts = paths.select("host", "parts", "pages", F.posexplode("parts").alias("depth", "part"))
+    words = parts.groupBy("host", "depth", "part").agg(F.sum("pages").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    words = staged(words.select("host", "depth", "part", F.col("part").alias("word")), "words")
+    named = parts.join(words, ["host", "depth", "part"], "left").select(
+        "host", "parts", F.struct("depth", F.coalesce("word", F.lit("*")).alias("word")).alias("at")
     )
-    keep = lambda part, depth: F.when(F.array_contains("kept", F.concat_ws(":", depth, part)), part).otherwise("*")
-    return rows.join(kept, "host", "left").withColumn("template", F.transform("parts", keep)).drop("parts", "kept")
+    templates = staged(named.groupBy("host", "parts").agg(F.array_sort(F.collect_list("at"))["word"].alias("template")), "paths")
+    return rows.join(templates, ["host", "parts"]).drop("parts")
 
 
 def template_shares(labelled: DataFrame) -> DataFrame:

@@ -76,6 +76,15 @@ def test_rules_and_templates(spark):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_labels_of_a_rare_section_do_not_block_others(spark):
+    shared.prepare(spark)
+    sizes = {"fr": 2000, "de": 25, "it": 25, "pl": 25, "xx": 2}
+    made = [(f"http://large.com/{section}/{i}", section) for section, n in sizes.items() for i in range(n)]
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(made)], "page_id long, url string")
+    for row in urls.judge_urls(pages).collect():
+        assert row["verdict"] == ("block" if made[row["page_id"]][1] == "de" else "allow"), row
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     shared.prepare(spark)
     start = datetime(2026, 3, 2)
