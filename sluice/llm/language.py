@@ -29,8 +29,6 @@ LONGEST = 3
 CLUSTERS = 4
 #: About the most texts per language that centroids are fitted to.
 SAMPLE_ROWS = 1_000
-#: Languages learned, the most frequent ones first.
-MOST_LANGUAGES = 256
 #: Share of a cluster's own texts that lie beyond its limit.
 BEYOND = 0.005
 
@@ -134,46 +132,48 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 def fit_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, clusters: int = CLUSTERS) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang``; ``doc_id`` only picks the sample.
 
-    Document frequencies cover all rows. Centroids are fitted to about
-    ``sample_rows`` texts of each language. No labelled text gives a model that
-    knows no language.
+    Document frequencies cover all rows, and every language that occurs is
+    learned. Centroids are fitted to about ``sample_rows`` texts of each. No
+    labelled text, as in an empty table, gives a model that knows no language.
     """
     labelled = docs.where("lang IS NOT NULL")
     total, seen = document_frequencies(labelled)
     weights = np.log((1 + total) / (1 + seen)) + 0.05
-    shares = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    if not shares:
-        return LanguageModel(weights, np.zeros((0, PLACES), np.float32), [], np.zeros(0))
-    spark = docs.sparkSession
-    share = spark.createDataFrame([(r[0], min(1.0, sample_rows / r[1])) for r in shares], "lang string, share double")
-    sample = labelled.select("text", "lang", key_share(F.col("doc_id"), F.lit("sample")).alias("key")).join(
-        F.broadcast(share), "lang"
-    )
+    shares = labelled.groupBy("lang").count().select(F.col("lang").alias("name"), (sample_rows / F.col("count")).alias("share"))
+    keyed = labelled.select("text", "lang", key_share(F.col("doc_id"), F.lit("sample")).alias("key"))
+    sample = keyed.join(shares, F.col("lang") == F.col("name")).where("key < share").select("lang", "text")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(t, n) for t, n in zip(batch.column("lang"), map(ngram_counts, batch.column("text").to_pylist()), strict=True) if n is not None]
-            made = [vector(n, weights).astype(np.float16).tobytes() for _, n in rows]
-            yield pa.RecordBatch.from_arrays([pa.array([t.as_py() for t, _ in rows], pa.string()), pa.array(made, pa.binary())], ["lang", "vector"])
-
-    found: dict[str, list[bytes]] = {}
-    for row in sample.where("key < share").select("text", "lang").mapInArrow(vectors, "lang string, vector binary").collect():
-        found.setdefault(row["lang"], []).append(bytes(row["vector"]))
-    centres, names, limits = [], [], []
-    for name in sorted(found):
-        rows = np.stack([np.frombuffer(v, np.float16) for v in sorted(found[name])]).astype(np.float32)
-        own = cluster(rows, clusters)
-        near = rows @ own.T
-        for i, centre in enumerate(own):
-            mine = near[near.argmax(axis=1) == i, i]
-            centres.append(centre)
-            names.append(name)
-            limits.append(np.quantile(mine, BEYOND) if len(mine) else 1.0)
-    return LanguageModel(weights, np.stack(centres) if centres else np.zeros((0, PLACES), np.float32), names, np.array(limits))
+            counts = [ngram_counts(text.as_py()) for text in batch.column("text")]
+            made = pa.array([None if n is None else vector(n, weights).astype(np.float16).tobytes() for n in counts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), made], ["lang", "vector"])
+
+    def centroids(own: pa.Table) -> pa.Table:
+        rows = np.stack([np.frombuffer(v, np.float16) for v in sorted(own["vector"].to_pylist())]).astype(np.float32)
+        centres = cluster(rows, clusters)
+        near = rows @ centres.T
+        mine = [near[near.argmax(axis=1) == i, i] for i in range(len(centres))]
+        limits = [float(np.quantile(part, BEYOND)) if len(part) else 1.0 for part in mine]
+        columns = [pa.array([own["lang"][0].as_py()] * len(centres)), pa.array([c.astype(np.float16).tobytes() for c in centres]), pa.array(limits)]
+        return pa.table(columns, ["lang", "centre", "near"])
+
+    # The sample of a language is bounded, so one task clusters it; only centroids reach the driver.
+    found = sample.mapInArrow(vectors, "lang string, vector binary").where("vector IS NOT NULL")
+    rows = found.groupBy("lang").applyInArrow(centroids, "lang string, centre binary, near double").collect()
+    rows.sort(key=lambda r: (r["lang"], bytes(r["centre"])))
+    centres = [np.frombuffer(r["centre"], np.float16).astype(np.float32) for r in rows]
+    return LanguageModel(
+        weights, np.stack(centres) if rows else np.zeros((0, PLACES), np.float32), [r["lang"] for r in rows], np.array([r["near"] for r in rows])
+    )
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score, doubtful`` for every row, from its whole text alone."""
+    """``doc_id, lang_pred, score, doubtful`` for every row, from its whole text alone.
+
+    Null texts and those without a letter are ``und`` with score zero. Of equally
+    near languages the first by name is taken. Repeated rows get the same answer.
+    """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

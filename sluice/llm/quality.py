@@ -9,14 +9,16 @@ fitting noise (the non-negative unbiased risk).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.shared import held_out, key_share, prepare
+from sluice.llm.shared import held_out, key_share, prepare, staged
 from sluice.session import read_table
 
 #: Most trusted positives and most unlabelled texts that one model is fitted to.
@@ -82,29 +84,30 @@ def fit_positive_unlabelled(
     return weights
 
 
-def class_prior(positive: np.ndarray, unlabelled: np.ndarray, kept: float = 0.5) -> float:
+def prior_cuts(positive: np.ndarray, kept: float = 0.5) -> np.ndarray:
+    """Scores that shares of the good texts from all down to ``kept`` reach."""
+    return np.quantile(positive, np.linspace(0, 1 - kept, 21))
+
+
+def class_prior(positive: np.ndarray, reached: np.ndarray, cuts: np.ndarray) -> float:
     """Share of good texts among the unlabelled, from the scores of a first model.
 
     Above a score that bad texts do not reach, unlabelled texts are as frequent
-    as good ones times that share; so it is the lowest ratio of the two, taken
-    over scores that at least the share ``kept`` of the good texts reach.
+    as good ones times that share; so it is the lowest ratio of the two over all
+    ``cuts``. ``reached`` has the share of unlabelled texts that reach each.
     """
-    cuts = np.quantile(positive, np.linspace(0, 1 - kept, 21))
-    ratios = [(unlabelled >= c).mean() / max((positive >= c).mean(), 1e-9) for c in cuts]
-    return float(np.clip(min(ratios), 0.05, 0.99))
+    ratios = reached / np.maximum([(positive >= c).mean() for c in cuts], 1e-9)
+    return float(np.clip(ratios.min(), 0.05, 0.99))
 
 
+@dataclass
 class QualityModel:
     """Scaling of the features and the weights of the logistic model over them."""
 
-    def __init__(self, positive: np.ndarray, unlabelled: np.ndarray):
-        self.mean, self.spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
-        good, any_ = self.scaled(positive), self.scaled(unlabelled)
-        self.prior = 0.5
-        for steps in (800, 800, 2000):
-            self.weights = fit_positive_unlabelled(good, any_, self.prior, steps)
-            if steps == 800:
-                self.prior = class_prior(good @ self.weights, any_ @ self.weights)
+    mean: np.ndarray
+    spread: np.ndarray
+    weights: np.ndarray | None = None
+    prior: float = 0.5
 
     def scaled(self, rows: np.ndarray) -> np.ndarray:
         return with_squares(np.clip((rows - self.mean) / self.spread, -8, 8))
@@ -117,11 +120,30 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(at, -30, 30)))
 
 
+def _stacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.array([np.frombuffer(row, np.float32) for row in column.to_pylist()], np.float64).reshape(-1, FEATURES)
+
+
+def _sums(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up ``measure`` over the features of all rows; each task sends one total per place."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [measure(_stacked(batch.column("features"))) for batch in batches if len(batch)]
+        if totals:
+            total = np.sum(totals, axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "total"])
+
+    found = rows.select("features").mapInArrow(run, "place long, total double")
+    # Rounded, as tasks may end in any order and sums of doubles depend on it.
+    return np.array([float(f"{r[1]:.9g}") for r in found.groupBy("place").agg(F.sum("total")).orderBy("place").collect()])
+
+
 def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Fit a model to texts trusted to be good and to any texts.
 
-    ``trusted`` has the ``doc_id`` of good texts among ``docs``. About
-    ``sample_rows`` texts of each kind are used, picked by hash. Without any
+    ``trusted`` has the ``doc_id`` of good texts among ``docs``. The scaling of
+    the features and the class prior follow from all texts; weights are fitted
+    to about ``sample_rows`` texts of each kind, picked by hash. Without any
     trusted text there is nothing to learn and the result is none.
     """
     ids = trusted.where("doc_id IS NOT NULL").select("doc_id").distinct()
@@ -132,7 +154,6 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_R
         docs.select("doc_id", "text")
         .join(F.broadcast(picked), "doc_id", "left")
         .withColumn("any", key_share(F.col("doc_id"), F.lit("any")) < share(all_))
-        .where("good OR any")
     )
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,11 +163,25 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_R
                 [batch.column("good"), batch.column("any"), pa.array(made, pa.binary())], ["good", "any", "features"]
             )
 
-    found = rows.select("text", "good", "any").mapInArrow(measure, "good boolean, any boolean, features binary").collect()
-    found.sort(key=lambda r: bytes(r["features"]))  # the same model whatever order tasks end in
-    stack = lambda kept: np.array([np.frombuffer(r["features"], np.float32) for r in kept], np.float64)
-    positive, unlabelled = stack(r for r in found if r["good"]), stack(r for r in found if r["any"])
-    return QualityModel(positive, unlabelled) if len(positive) and len(unlabelled) else None
+    made = rows.select("text", "good", "any").mapInArrow(measure, "good boolean, any boolean, features binary")
+    measured = staged(made, "features")
+    sample = measured.where("good OR any").toArrow()
+    kind = lambda name: _stacked(pa.chunked_array([sorted(sample.filter(pc.fill_null(sample[name], False))["features"].to_pylist())], pa.binary()))
+    positive, unlabelled = kind("good"), kind("any")  # sorted, so the same model whatever order tasks end in
+    if not len(positive) or not len(unlabelled):
+        return None
+    count, total, squares = np.split(_sums(measured, lambda x: np.concatenate([[len(x)], x.sum(axis=0), (x**2).sum(axis=0)])), [1, 1 + FEATURES])
+    mean = total / count
+    model = QualityModel(mean, np.sqrt(np.maximum(squares / count - mean**2, 0)) + 1e-3)
+    scaled_good, scaled_any = model.scaled(positive), model.scaled(unlabelled)
+    for steps in (800, 800):
+        model.weights = fit_positive_unlabelled(scaled_good, scaled_any, model.prior, steps)
+        scores = scaled_good @ model.weights
+        cuts = prior_cuts(scores)
+        reached = _sums(measured, lambda x, cuts=cuts: ((model.scaled(x) @ model.weights)[:, None] >= cuts).sum(axis=0).astype(float))
+        model.prior = class_prior(scores, reached / count, cuts)
+    model.weights = fit_positive_unlabelled(scaled_good, scaled_any, model.prior, 2000)
+    return model
 
 
 def quality_score(spark: SparkSession, model: QualityModel | None):
@@ -174,7 +209,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` names good texts by ``quality = 1``. A fifth of the documents,
     by hash of ``doc_id``, is held out of learning. Null and empty texts get
-    the score of a text without words.
+    the score of a text without words, and equal texts equal scores. An empty
+    table gives no rows.
     """
     score = quality_score(docs.sparkSession, _learned(docs, labels))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))

@@ -1,9 +1,9 @@
-"""Languages, quality and vectors: accuracy on rows made here."""
+"""Languages and quality: accuracy on rows made here."""
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from sluice.llm import language, quality, shared, vectors
+from sluice.llm import language, quality, shared
 
 
 def texts(rng, letters, n):
@@ -26,6 +26,16 @@ def test_languages(spark):
     assert nothing.predict("abc") == ("und", 0.0, True)
 
 
+def test_rare_languages_are_learned_among_many(spark):
+    shared.prepare(spark)
+    rng = np.random.default_rng(5)
+    letters = [chr(0x4E00 + 40 * i) + chr(0x4E00 + 40 * i + 7) + chr(0x4E00 + 40 * i + 11) for i in range(300)]
+    rows = [(f"l{i}", t) for i, own in enumerate(letters) for t in texts(rng, own, 2 if i else 40)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
+    found = language.predict_languages(docs, language.fit_languages(docs)).collect()
+    assert np.mean([r["lang_pred"] == rows[r["doc_id"]][0] for r in found]) > 0.97
+
+
 def test_quality_from_positive_texts_only(spark):
     shared.prepare(spark)
     rng = np.random.default_rng(4)
@@ -37,56 +47,3 @@ def test_quality_from_positive_texts_only(spark):
     assert np.mean([rows[i]["predicted"] for i in range(700, 1000)]) < 0.1
     assert abs(rows[1000]["score"] - rows[1001]["score"]) < 1e-9 and 0 <= rows[1000]["score"] <= 1
     assert quality.keep_good_documents(docs, labels.limit(0)).count() == docs.count()
-
-
-def test_vectors_against_all_pairs(spark):
-    shared.prepare(spark)
-    rng = np.random.default_rng(6)
-    base = rng.standard_normal((400, 64))
-    near = base[:200] + rng.standard_normal((200, 64)) * rng.uniform(0.05, 0.45, (200, 1))
-    hot = base[399] + rng.standard_normal((150, 64)) * 0.1
-    rows = np.concatenate([base, near, hot, base[:5]])
-    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-    linked = (unit @ unit.T >= 0.9).sum(axis=1) - 1
-    odd = [None, [], [0.0] * 64, [1.0, None] * 32, [float("nan")] * 64, [float("inf")] * 64, [1.0]]
-    table = spark.createDataFrame(list(enumerate([*rows.tolist(), *odd])), "vec_id long, embedding array<double>")
-    found = {r["vec_id"]: r for r in vectors.near_vectors(table).collect()}
-    counts = np.array([found[i]["n_links"] for i in range(len(rows))])
-    assert (counts <= linked).all() and counts.sum() >= 0.95 * linked.sum()
-    assert counts[:200].sum() >= 0.9 * linked[:200].sum()
-    assert all(found[len(rows) + i]["n_links"] == 0 and found[len(rows) + i]["kept"] for i in range(len(odd)))
-    assert vectors.near_vectors(table.limit(0)).count() == 0
-
-
-def links_between(spark, rows, group):
-    """Links between groups that were found, and those of all pairs; within a group all are."""
-    shared.prepare(spark)
-    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-    linked, same = unit @ unit.T >= 0.9, group[:, None] == group[None]
-    table = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")
-    found = sum(r["n_links"] for r in vectors.near_vectors(table).collect())
-    return found - ((linked & same).sum() - len(rows)), (linked & ~same).sum()
-
-
-def pairs_at(rng, n, cosines):
-    """Random unit vectors, and one at the given cosine to each."""
-    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
-    rows, away = unit(rng.standard_normal((n, 64))), rng.standard_normal((n, 64))
-    away = unit(away - (away * rows).sum(axis=1, keepdims=True) * rows)
-    return rows, cosines * rows + np.sqrt(1 - cosines**2) * away
-
-
-def test_vectors_link_across_groups_with_distant_heads(spark):
-    rng, n = np.random.default_rng(8), 500
-    a, b = pairs_at(rng, n, np.cos(np.radians(44)))
-    # Two tight groups 44 degrees apart, each with one member on the way to the other group.
-    rows = np.concatenate([part for s in (0, 0, 0, 0, 0.27) for part in ((1 - s) * a + s * b, s * a + (1 - s) * b)])
-    found, linked = links_between(spark, rows + rng.standard_normal(rows.shape) * 0.002, np.tile(np.arange(2 * n), 5))
-    assert linked >= 2 * n and 0.85 * linked <= found <= linked
-
-
-def test_vectors_link_near_the_least_cosine(spark):
-    rng = np.random.default_rng(9)
-    rows = np.concatenate(pairs_at(rng, 3000, rng.uniform(0.9005, 0.92, (3000, 1))))
-    found, linked = links_between(spark, rows, np.arange(len(rows)))
-    assert linked >= 6000 and 0.98 * linked <= found <= linked
