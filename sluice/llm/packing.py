@@ -108,27 +108,31 @@ def token_pieces(
 ) -> DataFrame:
     """Cut every document into pieces of at most ``tokens`` ids.
 
-    Returns ``doc_id, piece, start, length, ids``; ``ids`` are little-endian
-    32-bit numbers. Only documents longer than a sequence are cut.
+    Returns ``row, doc_id, piece, start, length, ids``; ``ids`` are little-endian
+    32-bit numbers. Only documents longer than a sequence are cut. ``row`` tells
+    apart documents that repeat a ``doc_id``, such as the copies in a mix; it
+    holds for one read of the documents, so write the pieces to use it again.
     """
     end, width = np.array([end_id], "<u4").tobytes(), 4 * tokens
-    names = ["doc_id", "piece", "start", "length", "ids"]
+    names = ["row", "doc_id", "piece", "start", "length", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file)
         for batch in batches:
             rows: list[tuple] = []
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts), strict=True):
+            keys = zip(batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), strict=True)
+            for key, ids in zip(keys, tokenizer.encode(texts), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                    rows.append((*key, piece, at // 4, len(part) // 4, part))
+            columns = zip(*rows, strict=True) if rows else [[]] * 6
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return rows.mapInArrow(cut, "row long, doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_two_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,13 +191,13 @@ def best_two_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def place_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, a ``piece`` and a ``length``."""
+    """Add ``sequence_id`` and ``offset`` to rows with a ``row``, a ``doc_id``, a ``piece`` and a ``length``."""
     groups = max(1, -(-pieces.count() // group_rows))
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("row", "piece"), F.lit(groups)))
     schema = dealt.drop("group").schema.simpleString()[len("struct<") : -1].replace(":", " ")
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece"], kind="stable", ignore_index=True)
+        rows = rows.sort_values(["length", "doc_id", "piece", "row"], kind="stable", ignore_index=True)
         sequence, rows["offset"] = best_two_fit(rows["length"].to_numpy(np.int64), tokens)
         rows["sequence_id"] = (rows["group"].to_numpy(np.int64) << 32) + sequence
         return rows.drop(columns="group")
@@ -209,22 +213,31 @@ def pack_documents(
 ) -> DataFrame:
     """Where each piece of each document lies in the packed sequences.
 
-    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    Returns ``row, doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
     A null text counts as empty and gives the end token alone. Repeated rows are
     packed each on its own. An empty table gives no rows.
     """
     pieces = token_pieces(docs, tokenizer_file, tokens, end_id)
-    light = staged(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    light = staged(pieces.select("row", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return place_pieces(light, tokens)
 
 
-def packed_sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:
-    """The sequences themselves: ``sequence_id, ids`` from pieces with their ids and their places."""
-    rows = pieces.select("doc_id", "piece", "ids").join(places, ["doc_id", "piece"])
-    parts = F.array_sort(F.collect_list(F.struct("offset", F.hex("ids").alias("ids"))))
-    return rows.groupBy("sequence_id").agg(F.unhex(F.array_join(F.transform(parts, lambda p: p["ids"]), "")).alias("ids"))
+def packed_sequences(
+    docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE, tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID
+) -> DataFrame:
+    """The sequences themselves: ``sequence_id, doc_ids, ids``.
+
+    ``ids`` are little-endian 32-bit numbers, and ``doc_ids`` the documents in
+    their order, null for those without an id. Every row of ``docs`` is in there
+    exactly once, by the rules of :func:`pack_documents`.
+    """
+    pieces = staged(token_pieces(docs, tokenizer_file, tokens, end_id), "pieces")
+    places = place_pieces(pieces.select("row", "doc_id", "piece", "length"), tokens).drop("doc_id", "length")
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", F.hex("ids").alias("ids"))))
+    whole = pieces.join(places, ["row", "piece"]).groupBy("sequence_id").agg(parts.alias("parts"))
+    return whole.select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.unhex(F.array_join("parts.ids", "")).alias("ids"))
 
 
 def packed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence."""
-    return pack_documents(read_table(prepare(spark), data_dir, "documents"))
+    return pack_documents(read_table(prepare(spark), data_dir, "documents")).drop("row")

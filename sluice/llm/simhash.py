@@ -59,16 +59,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``fingerprint`` of every row."""
+    """``doc_id``, a hash of the text as ``content``, and the signed 64-bit ``fingerprint`` of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = [fingerprint(text.as_py(), shingle_words) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.array(marks, np.uint64).view(np.int64))], ["doc_id", "fingerprint"]
+                [*batch.columns[:2], pa.array(np.array(marks, np.uint64).view(np.int64))], ["doc_id", "content", "fingerprint"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("content"), "text")
+    return rows.mapInArrow(run, "doc_id long, content long, fingerprint long")
 
 
 def gray_rank(code: Column) -> Column:
@@ -212,8 +213,9 @@ def fingerprint_links(codes: DataFrame, bits: int = MAX_BITS, block_rows: int =
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """Group documents whose fingerprints are linked: ``doc_id, fingerprint, component_id``.
+    """Group documents whose fingerprints are linked: ``doc_id, content, fingerprint, component_id``.
 
+    ``content`` is a hash of the text, which tells apart rows that repeat a ``doc_id``.
     ``component_id`` is the smallest ``doc_id`` that links lead to, the
     document's own included. Rows with one fingerprint share it; rows without
     ``doc_id`` get a group only through rows that have one. Null and empty
@@ -226,17 +228,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: i
     named = classes.join(groups, classes["id"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("group", "id").alias("component_id")
     )
-    return marks.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return marks.join(named, "fingerprint", "left").select("doc_id", "content", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every group, all columns unchanged.
 
-    Rows without ``doc_id`` stay.
+    Where different texts share a ``doc_id``, each is kept or dropped by its own
+    group. Rows without ``doc_id`` stay, and so do repeats of a kept row.
     """
     found = near_duplicates(docs, shingle_words, bits)
-    dropped = staged(found.where("doc_id > component_id").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = staged(found.where("doc_id > component_id").select(F.col("doc_id").alias("dropped_id"), "content").distinct(), "dropped")
+    same = (docs["doc_id"] == dropped["dropped_id"]) & (F.xxhash64(docs["text"]) == dropped["content"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

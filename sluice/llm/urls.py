@@ -5,7 +5,8 @@ become wildcards, so the tree has templates such as ``/en/*`` instead of pages.
 Where written rules decide, they label pages; a template's share of blocked
 pages, smoothed by that of the branch it hangs on, then decides for pages that
 no rule covers. A branch that does not differ from its parent by more than
-chance is merged into it and takes over its share.
+chance is merged into it and takes over its share. Labels speak for the section
+of the host that they lie in and for no other.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-#: Segments told apart; all deeper ones together are one wildcard.
-DEPTH = 6
+#: Levels of the tree; what follows the last one is kept whole, as one segment.
+DEPTH = 64
 #: A segment is a word of its own when so many pages of its host have it. The labels of a
 #: rarer one are too few to block, by themselves, the others that share its wildcard.
 LEAST_PAGES = 5
@@ -55,9 +56,8 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str, str]] =
 
 
 def _segments(path: Column) -> Column:
-    """Segments with numbers as ``#``; those beyond the depth become one ``**``."""
-    parts = F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "#"), "/")
-    return F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH), F.array(F.lit("**")))).otherwise(parts)
+    """Segments with numbers as ``#``."""
+    return F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "#"), "/", DEPTH)
 
 
 def path_templates(pages: DataFrame) -> DataFrame:
@@ -79,6 +79,8 @@ def template_shares(labelled: DataFrame) -> DataFrame:
     """Smoothed share of blocked pages per ``host`` and ``template``.
 
     ``labelled`` has ``host, template, verdict``; a null verdict is no label.
+    The share is null where the first segment has no label, and where it is a
+    wildcard, which stands for many sections.
     """
     leaves = staged(
         labelled.groupBy("host", "template").agg(
@@ -110,15 +112,18 @@ def template_shares(labelled: DataFrame) -> DataFrame:
         smoothed = (node["b"] + PARENT_PAGES * parent) / (node["n"] + PARENT_PAGES)
         return F.when((node["n"] > 0) & (F.abs(own - parent) > 2 * error), smoothed).otherwise(parent)
 
-    return walk.select("host", "template", F.aggregate("walk", F.lit(float(overall)), step).alias("share"))
+    labelled_section = (F.element_at("walk", 2)["n"] > 0) & (F.element_at("template", 1) != "*")
+    return walk.select("host", "template", F.when(labelled_section, F.aggregate("walk", F.lit(float(overall)), step)).alias("share"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """Allow or block every page: ``page_id, host, path, rule, verdict, blocked_share``.
 
-    ``blocked_share`` is that of the page's template. Null URLs and URLs without
-    ``://`` have an empty host and are judged like any other host. Repeated rows
-    are each returned.
+    ``blocked_share`` is that of the page's template, and null in sections that
+    no rule touches, which are allowed. Null URLs and URLs without ``://`` have
+    an empty host and are judged like any other host. Repeated rows are each
+    returned and counted; of equally long rules the last one listed wins. An
+    empty table gives no rows.
     """
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))

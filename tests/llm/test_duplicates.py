@@ -50,6 +50,20 @@ def test_fingerprint(text):
     assert simhash.fingerprint(text) == slow_fingerprint(text)
 
 
+def test_one_document_of_each_near_group_stays(spark):
+    shared.prepare(spark)
+    text = " ".join(f"word{i}" for i in range(3000))
+    rows = [(5, text), (3, text + " end"), (9, "another text entirely"), (9, text), (None, text), (None, None), (2, ""), (8, None), (3, text + " end")]
+    docs = spark.createDataFrame([(*r, "clash", 1) for r in rows], "doc_id long, text string, content string, fingerprint int")
+    marks = [slow_fingerprint(t) for _, t in rows]
+    near = lambda i: [j for j in range(len(rows)) if (marks[i] ^ marks[j]).bit_count() <= 2]
+    stay = [r for i, r in enumerate(rows) if r[0] is None or r[0] == min(rows[j][0] for j in near(i) if rows[j][0] is not None)]
+    assert (9, "another text entirely") in stay and (9, text) not in stay
+    found = simhash.drop_near_duplicates(docs)
+    assert found.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=repr) == sorted(stay, key=repr)
+
+
 def near_codes(n=3000):
     rng = np.random.default_rng(1)
     codes = rng.integers(0, 1 << 63, n, dtype=np.uint64)

@@ -65,7 +65,32 @@ def test_packed_sequences_hold_every_document(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     places = packing.pack_documents(docs)
     assert places.agg(F.countDistinct("doc_id")).first()[0] == len(texts)
-    pieces = packing.token_pieces(docs)
-    ids = b"".join(bytes(r["ids"]) for r in packed.collect()) if (packed := packing.packed_sequences(pieces, places.select("doc_id", "piece", "sequence_id", "offset"))) else b""
-    assert len(ids) == 4 * places.agg(F.sum("length")).first()[0]
+    assert packing.packed_sequences(docs).agg(F.sum(F.octet_length("ids"))).first()[0] == 4 * places.agg(F.sum("length")).first()[0]
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_sequences_of_a_mix_hold_its_copies(spark):
+    shared.prepare(spark)
+    rows = [(i if i < 30 else 7, f"number {i} " * (1 + 90 * (i % 9)), "small" if i % 4 == 0 else "large") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = shared.staged(mixing.mixed_documents(docs), "mixed")
+    texts = [(r["doc_id"], r["text"]) for r in mixed.collect()]
+    assert len(texts) > len(set(texts))  # a small source repeats
+    encode = packing.WordTokenizer(packing.TOKENIZER_FILE).tokenizer.encode
+    want = {}
+    for doc_id, text in texts:
+        ids = [*encode(text, add_special_tokens=False).ids, packing.END_ID]
+        for at in range(0, len(ids), 2048):
+            piece = (doc_id, tuple(ids[at : at + 2048]))
+            want[piece] = want.get(piece, 0) + 1
+    sequences = packing.packed_sequences(mixed).collect()
+    assert max(len(r["ids"]) for r in sequences) <= 4 * 2048
+    assert sum(len(r["ids"]) for r in sequences) == 4 * sum(len(ids) * n for (_, ids), n in want.items())
+    for row in sequences:
+        ids = tuple(np.frombuffer(row["ids"], "<u4").tolist())
+        for doc_id in row["doc_ids"]:
+            end = next(e for e in range(1, len(ids) + 1) if want.get((doc_id, ids[:e])))
+            want[doc_id, ids[:end]] -= 1
+            ids = ids[end:]
+        assert not ids
+    assert not any(want.values())

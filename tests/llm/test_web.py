@@ -69,7 +69,7 @@ def test_rules_and_templates(spark):
         ("no scheme", None, "allow"),
         (None, None, "allow"),
     ]
-    many = [(f"http://bad.com/de/{i}", "com/de/", "block") for i in range(60)] + [("http://bad.com/xx/1", None, "block")]
+    many = [(f"http://bad.com/de/{i}", "com/de/", "block") for i in range(60)] + [("http://bad.com/xx/1", None, "allow")]
     pages = spark.createDataFrame([(i, m[0], "x") for i, m in enumerate(made + many)], "page_id long, url string, host string")
     for row in urls.judge_urls(pages).collect():
         assert (row["rule"], row["verdict"]) == (made + many)[row["page_id"]][1:], row
@@ -85,6 +85,57 @@ def test_labels_of_a_rare_section_do_not_block_others(spark):
         assert row["verdict"] == ("block" if made[row["page_id"]][1] == "de" else "allow"), row
 
 
+def test_sections_without_labels_are_allowed(spark):
+    shared.prepare(spark)
+    made = [f"http://a.com/{part}/{i}" for part in ("de", "it") for i in range(40)] + ["http://a.com/", "http://a.com"]
+    pages = spark.createDataFrame(list(enumerate(made)), "page_id long, url string")
+    found = {made[r["page_id"]]: r["verdict"] for r in urls.judge_urls(pages).collect()}
+    assert found == {url: "block" if "/de/" in url else "allow" for url in made}
+
+
+def slow_shares(pages, rules):
+    """Blocked share of every path by a tree of plain dictionaries; paths are (host, segments, verdict or None)."""
+    counts = {}
+    for host, parts, _ in pages:
+        for depth, part in enumerate(parts):
+            counts[host, depth, part] = counts.get((host, depth, part), 0) + 1
+    named = [(h, tuple(p if counts[h, d, p] >= urls.LEAST_PAGES else "*" for d, p in enumerate(parts)), v) for h, parts, v in pages]
+    nodes = {}
+    for host, template, verdict in named:
+        for depth in range(len(template) + 1):
+            node = nodes.setdefault((host, template[:depth]), [0, 0])
+            node[0] += verdict is not None
+            node[1] += verdict == "block"
+    labels = [v for *_, v in named if v]
+    overall = min(labels.count("block") / len(labels), 0.5) if labels else 0.0
+    found = []
+    for host, template, _ in named:
+        share = overall
+        for depth in range(len(template) + 1):
+            n, blocked = nodes[host, template[:depth]]
+            if n and abs(blocked / n - share) > 2 * (max(share * (1 - share), 0.01) / n) ** 0.5:
+                share = (blocked + urls.PARENT_PAGES * share) / (n + urls.PARENT_PAGES)
+        found.append(share if nodes[host, template[:1]][0] and template[0] != "*" else None)
+    return found
+
+
+def test_templates_match_a_plain_tree(spark):
+    shared.prepare(spark)
+    rng = random.Random(4)
+    rules = [("block", "a.net", "/x/bad"), ("block", "b.net", "/y/"), ("allow", "a.net", "/y/z"), ("block", "b.net", "/x/" + "d/" * 8 + "bad")]
+    word = lambda: rng.choice(["x", "y", "z", "bad", "bad", "7", f"rare{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}"])
+    paths = [(rng.choice(["a.net", "b.net", "c.net"]), "/".join(word() for _ in range(rng.randint(1, 4)))) for _ in range(1500)]
+    paths += [("b.net", "x/" + "d/" * 8 + end) for end in ("bad/1", "good/1") for _ in range(20)]
+    verdicts = [next((v for v, h, p in sorted(rules, key=lambda r: -len(r[1] + r[2])) if h == host and f"/{path}".startswith(p)), None) for host, path in paths]
+    want = slow_shares([(h, re.sub("[0-9]+", "#", p).split("/"), v) for (h, p), v in zip(paths, verdicts, strict=True)], rules)
+    pages = spark.createDataFrame([(i, f"http://{h}/{p}") for i, (h, p) in enumerate(paths)], "page_id long, url string")
+    rows = {r["page_id"]: r for r in urls.judge_urls(pages, rules).collect()}
+    for i, share in enumerate(want):
+        assert rows[i]["verdict"] == (verdicts[i] or ("block" if share is not None and share >= urls.BLOCKED_FROM else "allow")), paths[i]
+        assert share is None and rows[i]["blocked_share"] is None or abs(rows[i]["blocked_share"] - share) < 1e-9
+    assert {r["verdict"] for r in rows.values() if r["rule"] is None} == {"allow", "block"}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     shared.prepare(spark)
     start = datetime(2026, 3, 2)
