@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluice.functions.ids import mssql_uuid as mssql_uuid_text
 from sluice.operators import paging, stats
 from sluice.session import prepare_session, read_table
-from sluice.sinks.tables import append_to_table
+from sluice.sinks.tables import LOAD_COLUMN, append_once, replace_load
 from sluice.sources import jdbc
 from sluice.streaming.state import HighWaterMark
 
@@ -66,27 +66,63 @@ PAGED_TEMPLATE = "SELECT o_orderkey, o_totalprice, o_orderstatus FROM $TABLE$ WH
 
 
 def paged_read(source: jdbc.SqlSource, tables=("orders",), template: str = PAGED_TEMPLATE,
-               key: str = "o_orderkey", partitions: int = 8) -> DataFrame:
+               key: str = "o_orderkey", ranges: int | None = None) -> DataFrame:
     """Rows of a templated statement over each wanted table, read in key-range partitions."""
-    return jdbc.read_tables(source, list(tables), template, key, partitions)
+    return jdbc.read_tables(source, list(tables), template, key, ranges)
 
 
 def incremental_to_table(source: jdbc.SqlSource, table: str, key: str, target: str, marks: HighWaterMark,
-                         partitions: int = 8, location: str | None = None) -> int:
+                         ranges: int | None = None, location: str | None = None) -> int:
     """One poll: read rows past the saved mark, append them, then save the new mark.
 
-    A run that fails before its write leaves the mark unchanged, so repeating
-    it gives the same table. Returns the number of rows appended.
+    A load is named by the mark it starts from. A run that stops before it has
+    saved its mark is repeated from there, and replaces what it had written.
+    Returns the number of rows appended.
     """
-    rows, new_mark = jdbc.incremental_read(source, table, key, marks.get(table), "*", partitions)
+    mark = marks.get(table)
+    rows, new_mark = jdbc.incremental_read(source, table, key, mark, "*", ranges)
     if rows is None:
         return 0
-    rows = rows.persist()
-    n = rows.count()
-    append_to_table(rows, target, location)
+    label = f"{table} after {mark.text}" if mark else f"{table} from the start"
+    append_once(rows, target, label, location)
     marks.save(table, new_mark)
-    rows.unpersist()
-    return n
+    loaded = source_rows(rows.sparkSession, target)
+    return loaded.where(F.col(LOAD_COLUMN) == label).count() if LOAD_COLUMN in loaded.columns else rows.count()
+
+
+def source_rows(spark: SparkSession, table: str) -> DataFrame:
+    """A catalog table as it is now, whatever its files were when it was last read."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def copy_database(source: jdbc.SqlSource, keys: dict[str, str | None], copies: HighWaterMark, prefix: str = "",
+                  location: str | None = None, ranges: int | None = None) -> dict[str, str]:
+    """Copy whole tables into catalog tables of their own; returns the copy of each table found.
+
+    ``keys`` names the tables and the column by which each is read in parts; any
+    column will do, and none reads the table in one piece. ``copies`` remembers
+    finished tables, so a copy that stopped goes on with the next one and
+    replaces the one it was at. Column names become lower case.
+    """
+    made = {}
+    for table in jdbc.wanted_tables(source, list(keys)):
+        target = f"{prefix}{table.lower()}"
+        made[table] = target
+        if copies.get(target) is None:
+            rows = jdbc.read_tables(source, [table], f"SELECT * FROM {jdbc.TABLE_TOKEN}", keys[table], ranges)
+            replace_load(rows.toDF(*map(str.lower, rows.columns)), target, "copy", location)
+            copies.save(target, jdbc.KeyValue("done", "string"))
+    return made
+
+
+def united_tables(spark: SparkSession, copies: dict[str, str]) -> DataFrame:
+    """The rows of several tables with all their columns and ``table_name``, null where a table lacks one."""
+    out = None
+    for name, table in copies.items():
+        rows = source_rows(spark, table).drop(LOAD_COLUMN).select(F.lit(name.lower()).alias("table_name"), "*")
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out
 
 
 def dated_tables(source: jdbc.SqlSource, prefix: str, start: _dt.date, fmt: str, unit: str, gap: int,

@@ -42,12 +42,40 @@ def load_once(rows: DataFrame, table: str, label: str, location: str | None = No
     return True
 
 
-def append_once(rows: DataFrame, table: str, label: str, location: str | None = None) -> bool:
-    """Append to a catalog table (created from the rows when missing) once per label."""
+LOAD_COLUMN = "load_label"
+
+
+def replace_load(rows: DataFrame, table: str, label: str, location: str | None = None) -> None:
+    """Write ``rows`` as the load ``label`` of a catalog table, in place of an earlier load of that label.
+
+    A table made here keeps each load in a partition of its own, named by the
+    column ``load_label``. However often a load is stopped and repeated, its rows
+    are there once.
+    """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
-        append_to_table(rows.limit(0), table, location)
-    return load_once(rows, table, label, location)
+        writer = rows.limit(0).withColumn(LOAD_COLUMN, F.lit("")).write.partitionBy(LOAD_COLUMN)
+        if location:
+            writer = writer.option("path", f"{location.rstrip('/')}/{table}")
+        writer.saveAsTable(table)
+    view = f"load_{uuid.uuid4().hex}"
+    rows.createOrReplaceTempView(view)
+    quoted = label.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION ({LOAD_COLUMN} = '{quoted}') SELECT * FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
+def append_once(rows: DataFrame, table: str, label: str, location: str | None = None) -> None:
+    """Append to a catalog table once per label, however often the load is stopped and repeated.
+
+    Tables that were not made by :func:`replace_load` have no partition per load
+    and rely on the labels of :func:`load_once`.
+    """
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table) and LOAD_COLUMN not in spark.table(table).columns:
+        load_once(rows, table, label, location)
+    else:
+        replace_load(rows, table, label, location)
 
 
 def write_envelope_table(rows: DataFrame, table: str, label: str, staging: str | None = None) -> bool:

@@ -2,19 +2,19 @@
 
 One reader serves every dialect. The dialect table says how to list tables
 and which JDBC driver to load; the statement is the user's SQL template with
-``$TABLE$`` replaced by each table name. Reads are split into key ranges,
-never growing pages, so each row is read once however many tasks share the
-work. The same functions run over any ``SqlSource``: a JDBC connection in
+``$TABLE$`` replaced by each table name. Reads are split into key ranges with
+about equal numbers of rows, never growing pages, so each row is read once
+however many tasks share the work. Keys may be numbers, texts or times; rows
+without a key belong to the first range. The same functions run over any ``SqlSource``: a JDBC connection in
 production, or Spark SQL views of the same tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 import re
 from dataclasses import dataclass, field
-from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +25,25 @@ DIALECTS = {
               "SELECT table_name AS name FROM information_schema.tables WHERE table_schema = DATABASE()"),
     "doris": ("com.mysql.cj.jdbc.Driver",
               "SELECT table_name AS name FROM information_schema.tables WHERE table_schema = DATABASE()"),
-    "dm": ("dm.jdbc.driver.DmDriver", "SELECT table_name AS name FROM all_tables"),
-    "oracle": ("oracle.jdbc.OracleDriver", "SELECT table_name AS name FROM all_tables"),
+    "dm": ("dm.jdbc.driver.DmDriver", "SELECT table_name AS name FROM user_tables"),
+    "oracle": ("oracle.jdbc.OracleDriver", "SELECT table_name AS name FROM user_tables"),
     "postgre": ("org.postgresql.Driver", "SELECT tablename AS name FROM pg_tables WHERE schemaname = 'public'"),
     "mssql": ("com.microsoft.sqlserver.jdbc.SQLServerDriver", "SELECT name FROM sysobjects WHERE xtype = 'U'"),
 }
 TABLE_TOKEN = "$TABLE$"
 
 
+#: A read gets a range for so many rows, and this many ranges at least.
+ROWS_PER_RANGE, LEAST_RANGES = 1_000_000, 8
+
+
+class KeyValue(NamedTuple):
+    """A key as Spark writes it and its Spark type, such as ``("7", "bigint")``."""
+
+    text: str
+    kind: str
+
+
 class SqlSource:
     """Where statements run: ``query(sql)`` gives a DataFrame, ``tables()`` the catalog."""
 
@@ -45,12 +56,33 @@ class SqlSource:
             return name
         return self.quotes[0] + name + self.quotes[1]
 
-    def query(self, sql: str, key: str | None = None, bounds=None, partitions: int = 1) -> DataFrame:
+    def literal(self, value: KeyValue) -> str:
+        """A key as statements need it."""
+        if value.kind == "string":
+            return "'" + value.text.replace("'", "''") + "'"
+        if value.kind in ("date", "timestamp", "timestamp_ntz"):
+            return f"{'DATE' if value.kind == 'date' else 'TIMESTAMP'} '{value.text}'"
+        return value.text
+
+    def query(self, sql: str, predicates: list[str] | None = None) -> DataFrame:
+        """Rows of a statement, in one partition per predicate if there are any."""
         raise NotImplementedError
 
     def tables(self) -> DataFrame:
         raise NotImplementedError
 
+    def cuts(self, sql: str, key: str, ranges: int) -> list[KeyValue]:
+        """Keys in ascending order that part the rows with a key into about even ranges."""
+        tiles = f"SELECT {key} AS k, NTILE({ranges}) OVER (ORDER BY {key}) AS part FROM ({sql}) b WHERE {key} IS NOT NULL"
+        found = self.query(f"SELECT part, MIN(k) AS k FROM ({tiles}) t GROUP BY part").toDF("part", "k")
+        return key_values(found.orderBy("part").select("k"))[1:]
+
+
+def key_values(keys: DataFrame) -> list[KeyValue]:
+    """The values of a one-column table, which may have any name and case."""
+    kind = keys.schema[0].dataType.simpleString()
+    return [KeyValue(r[0], kind) for r in keys.toDF("k").select(F.col("k").cast("string")).collect() if r[0] is not None]
+
 
 @dataclass
 class JdbcSource(SqlSource):
@@ -64,17 +96,20 @@ class JdbcSource(SqlSource):
     def quotes(self) -> str:
         return {"mysql": "``", "doris": "``", "mssql": "[]"}.get(self.dialect, '""')
 
+    def literal(self, value: KeyValue) -> str:
+        if self.dialect == "mssql" and value.kind.startswith(("date", "timestamp")):
+            return f"CAST('{value.text}' AS {'DATE' if value.kind == 'date' else 'DATETIME2'})"
+        if self.dialect in ("mysql", "doris") and value.kind == "string":
+            return super().literal(KeyValue(value.text.replace("\\", "\\\\"), value.kind))
+        return super().literal(value)
+
     def _props(self) -> dict:
         props = {"driver": DIALECTS[self.dialect][0], "fetchsize": str(self.fetchsize)}
         props.update(self.properties)
         return props
 
-    def query(self, sql, key=None, bounds=None, partitions=1):
-        table = f"({sql}) q"
-        if key and bounds and partitions > 1:
-            preds = range_predicates(key, bounds[0], bounds[1], partitions)
-            return self.spark.read.jdbc(self.url, table, predicates=preds, properties=self._props())
-        return self.spark.read.jdbc(self.url, table, properties=self._props())
+    def query(self, sql, predicates=None):
+        return self.spark.read.jdbc(self.url, f"({sql}) q", predicates=predicates, properties=self._props())
 
     def tables(self):
         return self.query(DIALECTS[self.dialect][1])
@@ -86,82 +121,89 @@ class SparkSqlSource(SqlSource):
 
     spark: SparkSession
 
-    def query(self, sql, key=None, bounds=None, partitions=1):
+    def literal(self, value: KeyValue) -> str:
+        if value.kind == "string":
+            return "'" + value.text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return super().literal(value)
+
+    def query(self, sql, predicates=None):
         df = self.spark.sql(sql)
-        if key and bounds and partitions > 1:
-            parts = [df.filter(p) for p in range_predicates(key, bounds[0], bounds[1], partitions)]
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionAll(p)
-            return out
-        return df
+        out = df.filter(predicates[0]) if predicates else df
+        for predicate in (predicates or [])[1:]:
+            out = out.unionAll(df.filter(predicate))
+        return out
 
     def tables(self):
         return self.spark.sql("SHOW TABLES").select(F.col("tableName").alias("name"))
 
+    def cuts(self, sql, key, ranges):
+        """Taken from a random sample of bounded size, as a ranking of all rows would run in one task."""
+        keys = self.spark.sql(f"SELECT {key} AS k FROM ({sql}) b WHERE {key} IS NOT NULL")
+        sample = key_values(keys.orderBy(F.rand(7)).limit(200 * ranges).orderBy("k"))
+        return sample[:: max(1, len(sample) // ranges)][1:]
+
 
-def range_predicates(key: str, lo, hi, partitions: int) -> list[str]:
-    """Half-open key ranges covering ``[lo, hi]``; each row falls in exactly one.
+def range_predicates(key: str, cuts: list[str]) -> list[str]:
+    """Half-open key ranges between ascending ``cuts``; each row falls in exactly one.
 
-    Rows without a key belong to the first range. Ranges start at whole
-    numbers at or below the bounds, so negative and fractional keys are covered.
+    The outer ranges are open, so keys outside the cuts are covered too, and
+    rows without a key belong to the first one.
     """
-    lo, hi = math.floor(lo), math.floor(hi)
-    n = max(1, min(partitions, hi - lo + 1))
-    step = (hi - lo + 1 + n - 1) // n
-    preds = []
-    start = lo
-    while start <= hi:
-        end = min(start + step, hi + 1)
-        preds.append(f"{key} >= {start} AND {key} < {end}")
-        start = end
-    return [f"({preds[0]}) OR {key} IS NULL", *preds[1:]]
+    cuts = [cut for i, cut in enumerate(cuts) if i == 0 or cut != cuts[i - 1]]
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:], strict=False)]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
 
 
 def wanted_tables(source: SqlSource, names: list[str]) -> list[str]:
     """The wanted names that exist in the source catalog (case-insensitive)."""
-    present = {r.name.lower() for r in source.tables().select("name").collect()}
+    present = {r[0].lower() for r in source.tables().select("name").collect()}
     return [n for n in names if n.lower() in present]
 
 
-def key_bounds(source: SqlSource, sql: str, key: str):
-    row = source.query(f"SELECT min({key}) AS lo, max({key}) AS hi FROM ({sql}) b").first()
-    return (row.lo, row.hi) if row and row.lo is not None else None
+def read_in_ranges(source: SqlSource, sql: str, key: str | None, ranges: int | None = None) -> DataFrame:
+    """Rows of a statement, read in key ranges of about even numbers of rows."""
+    if not key:
+        return source.query(sql)
+    if ranges is None:
+        rows = source.query(f"SELECT COUNT(*) AS n FROM ({sql}) b").first()[0]
+        ranges = max(LEAST_RANGES, -(-int(rows) // ROWS_PER_RANGE))
+    cuts = [source.literal(cut) for cut in source.cuts(sql, key, ranges)]
+    return source.query(sql, range_predicates(key, cuts))
 
 
 def read_tables(source: SqlSource, tables: list[str], sql_template: str, key: str | None = None,
-                partitions: int = 8, with_table: bool = False) -> DataFrame | None:
+                ranges: int | None = None, with_table: bool = False) -> DataFrame | None:
     """Rows of the template statement for every wanted table that exists, in key ranges."""
     out = None
     for t in wanted_tables(source, tables):
-        sql = sql_template.replace(TABLE_TOKEN, source.quoted(t))
-        bounds = key_bounds(source, sql, key) if key else None
-        if bounds and not isinstance(bounds[0], (int, float, Decimal)):
-            bounds = None  # keys without numeric ranges are read in one piece
-        df = source.query(sql, key, bounds, partitions)
+        df = read_in_ranges(source, sql_template.replace(TABLE_TOKEN, source.quoted(t)), key, ranges)
         if with_table:
             df = df.withColumn("source_table", F.lit(t))
         out = df if out is None else out.unionByName(df)
     return out
 
 
-def incremental_read(source: SqlSource, table: str, key: str, mark, columns: str = "*",
-                     partitions: int = 8) -> tuple[DataFrame | None, object]:
+def incremental_read(source: SqlSource, table: str, key: str, mark: KeyValue | None, columns: str = "*",
+                     ranges: int | None = None) -> tuple[DataFrame | None, KeyValue | None]:
     """Rows with ``mark < key <= max(key)`` and the new mark to save after the write.
 
     The upper bound is taken when the run starts, so rows arriving during the
-    run wait for the next one and are never skipped.
+    run wait for the next one and are never skipped. Without a mark, rows
+    without a key are read too; such rows that arrive later are not.
     """
-    base = f"SELECT {columns} FROM {table}"
-    bounds = key_bounds(source, base, key)
-    if bounds is None:
-        return None, mark
-    lo = bounds[0] if mark is None else int(mark) + 1
-    hi = bounds[1]
-    if mark is not None and hi <= int(mark):
-        return None, mark
-    where = f"{key} <= {hi}" if mark is None else f"{key} > {int(mark)} AND {key} <= {hi}"
-    return source.query(f"{base} WHERE {where}", key, (lo, hi), partitions), hi
+    base = f"SELECT {columns} FROM {source.quoted(table)}"
+    after = f"{key} > {source.literal(mark)}" if mark else None
+    newest = key_values(source.query(f"SELECT MAX({key}) AS hi FROM ({base}) b" + (f" WHERE {after}" if after else "")))
+    if not newest:
+        if after:
+            return None, mark
+        rows = source.query(base)  # no row has a key
+        return (None, None) if rows.isEmpty() else (rows, None)
+    upto = f"{key} <= {source.literal(newest[0])}"
+    where = f"{after} AND {upto}" if after else f"{upto} OR {key} IS NULL"
+    return read_in_ranges(source, f"{base} WHERE {where}", key, ranges), newest[0]
 
 
 # ------------------------------------------------------------------ dated tables

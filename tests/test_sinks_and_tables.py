@@ -36,15 +36,29 @@ def test_envelope_table_loads_once_per_label(spark):
     assert spark.table("env_once_test").columns == ["collect_time", "collect_ip", "eqpt_ip", "collect_expmatch", "message"]
 
 
-def test_range_predicates_cover_each_key_once():
-    preds = jdbc.range_predicates("k", 3, 17, 4)
-    covered = []
-    for p in preds:
-        lo = int(p.split(">= ")[1].split(" ")[0])
-        hi = int(p.split("< ")[1].split(")")[0])
-        covered += list(range(lo, hi))
-    assert covered == list(range(3, 18))
-    assert jdbc.range_predicates("k", 5, 5, 8) == ["(k >= 5 AND k < 6) OR k IS NULL"]
+def test_range_predicates_cover_each_key_once(spark):
+    rows = spark.sql("SELECT * FROM VALUES (-9), (3), (4), (4), (17), (99), (NULL) AS t(k)")
+    preds = jdbc.range_predicates("k", ["3", "4", "4", "17"])
+    assert [rows.filter(p).count() for p in preds] == [2, 1, 2, 2]
+    assert jdbc.range_predicates("k", []) == ["1 = 1"]
+
+
+def test_skewed_keys_of_any_type_are_read_in_even_parts(spark):
+    # 90 % of the rows lie in a hundredth of the key range.
+    spark.range(20_000).selectExpr(
+        "CASE WHEN id % 10 > 0 THEN id / 2000 ELSE id / 20 END AS num",
+        "CASE WHEN id % 10 > 0 THEN concat('it\\'s \\\\', id) ELSE concat('z', id) END AS txt",
+        "timestamp_seconds(CASE WHEN id % 10 > 0 THEN id / 2000 ELSE id * 100 END) AS at",
+        "id",
+    ).toDF("NUM", "TXT", "AT", "ID").createOrReplaceTempView("skewed")
+    source = jdbc.SparkSqlSource(spark)
+    for key in ("num", "txt", "at"):
+        cuts = [source.literal(c) for c in source.cuts("SELECT * FROM skewed", key, 8)]
+        parts = [spark.table("skewed").filter(p).count() for p in jdbc.range_predicates(key, cuts)]
+        assert sum(parts) == 20_000 and max(parts) < 2 * 20_000 / 8, (key, parts)
+        # The ranking statement that databases run gives even parts as well.
+        ranked = [source.literal(c) for c in jdbc.SqlSource.cuts(source, "SELECT * FROM skewed", key, 8)]
+        assert max(spark.table("skewed").filter(p).count() for p in jdbc.range_predicates(key, ranked)) < 2_600
 
 
 def test_rows_with_null_negative_and_fractional_keys_are_read_once(spark):
@@ -90,6 +104,65 @@ def test_incremental_reads_only_new_keys(spark, tmp_path):
     assert sorted(r.id for r in spark.table("inc_target").collect()) == list(range(1, 9))
 
 
+@pytest.mark.parametrize("key", ["CAST(id AS DECIMAL(9,1)) + 0.7", "concat('k', lpad(id, 3, '0'))", "timestamp_seconds(id + 0.000001)"])
+def test_incremental_reads_keep_marks_in_the_type_of_the_key(spark, tmp_path, key):
+    from sluice.plans.tables import incremental_to_table
+    from sluice.sources.jdbc import KeyValue
+    from sluice.streaming.state import HighWaterMark
+
+    class Stopped(HighWaterMark):
+        def save(self, source, mark):
+            raise OSError("stopped before the mark was saved")
+
+    name = f"typed_{abs(hash(key))}"
+    src, marks = jdbc.SparkSqlSource(spark), HighWaterMark(spark, str(tmp_path / "marks"))
+
+    def arrive(n):
+        spark.sql(f"SELECT id, {key} AS K FROM range({n}) UNION ALL SELECT -1, NULL").createOrReplaceTempView(name)
+
+    arrive(5)
+    for state in (Stopped(spark, marks.path), marks):
+        try:
+            assert incremental_to_table(src, name, "k", f"{name}_all", state) == 6
+        except OSError:
+            assert state is not marks
+    arrive(8)
+    with pytest.raises(OSError):
+        incremental_to_table(src, name, "k", f"{name}_all", Stopped(spark, marks.path))
+    arrive(9)
+    assert incremental_to_table(src, name, "k", f"{name}_all", marks) == 4
+    assert incremental_to_table(src, name, "k", f"{name}_all", marks) == 0
+    assert isinstance(marks.get(name), KeyValue)
+    spark.catalog.refreshTable(f"{name}_all")
+    assert sorted(r.id for r in spark.table(f"{name}_all").collect()) == [-1, *range(9)]
+
+
+def test_a_stopped_database_copy_goes_on_where_it_was(spark, tmp_path):
+    from sluice.plans.tables import copy_database, united_tables
+    from sluice.streaming.state import HighWaterMark
+
+    spark.sql("SELECT * FROM VALUES ('a', 1), ('a', 1), (NULL, 2), ('b', 3) AS t(NAME, N)").createOrReplaceTempView("copied_one")
+    spark.sql("SELECT * FROM VALUES (1.5D), (NULL), (1.5D) AS t(Price)").createOrReplaceTempView("copied_two")
+    keys = {"copied_one": "name", "copied_two": "price", "not_there": None}
+
+    class Stopping(HighWaterMark):
+        def save(self, source, mark):
+            if source.endswith("two"):
+                raise OSError("stopped")
+            super().save(source, mark)
+
+    path = str(tmp_path / "copies")
+    with pytest.raises(OSError):
+        copy_database(jdbc.SparkSqlSource(spark), keys, Stopping(spark, path), "lake_")
+    spark.sql("SELECT 'later' AS NAME, 9 AS N").createOrReplaceTempView("copied_one")  # a finished copy is left alone
+    made = copy_database(jdbc.SparkSqlSource(spark), keys, HighWaterMark(spark, path), "lake_")
+    rows = united_tables(spark, made)
+    assert rows.columns == ["table_name", "name", "n", "price"]
+    assert sorted((tuple(r) for r in rows.collect()), key=repr) == sorted(
+        [("copied_one", "a", 1, None)] * 2 + [("copied_one", None, 2, None), ("copied_one", "b", 3, None)]
+        + [("copied_two", None, None, 1.5)] * 2 + [("copied_two", None, None, None)], key=repr)
+
+
 def test_socket_payload_lines(spark):
     from sluice.operators.payloads import peer_address, split_payloads
 
