@@ -130,25 +130,29 @@ def best_cut(logits: np.ndarray, toxic: np.ndarray) -> float:
     return float(logits[order[last : last + 2]].mean())
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> FactorizationMachine | None:
-    """Fit a model to rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> FactorizationMachine | None:
+    """Fit a model to the texts of ``docs`` that ``labels`` marks by ``doc_id`` and ``toxic`` (0 or 1).
 
     About ``sample_rows`` texts of each kind are used, picked by hash of
-    ``doc_id``. A fifth of them is kept apart to find the cut between the kinds,
-    which gets the score ``TOXIC_SCORE``. Without texts of both kinds there is
-    nothing to learn and the result is none.
+    ``doc_id`` before any text is read. A fifth of them is kept apart to find
+    the cut between the kinds, which gets the score ``TOXIC_SCORE``. Without
+    texts of both kinds there is nothing to learn and the result is none.
     """
-    rows = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+    rows = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, sample_rows / max(1, rows.get(1, 0))).otherwise(sample_rows / max(1, rows.get(0, 0)))
+    picked = known.where(key_share(F.col("doc_id"), F.lit("toxic")) < share).select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic"), (key_share(F.col("doc_id"), F.lit("cut")) < 0.2).alias("apart")
+    )
+    # The sample is bounded, so it goes to the texts and not the other way round.
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked.distinct()), "doc_id").select("text", "toxic", "apart")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = pa.array([terms(text.as_py()).tobytes() for text in batch.column("text")], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("apart"), made], ["toxic", "apart", "terms"])
 
-    picked = labelled.where(F.col("toxic").isin(0, 1) & (key_share(F.col("doc_id"), F.lit("toxic")) < share))
-    picked = picked.select("text", F.col("toxic").cast("int").alias("toxic"), (key_share(F.col("doc_id"), F.lit("cut")) < 0.2).alias("apart"))
-    found = picked.mapInArrow(measure, "toxic int, apart boolean, terms binary").toArrow()
+    found = sample.mapInArrow(measure, "toxic int, apart boolean, terms binary").toArrow()
     found = sorted(zip(*(found[c].to_pylist() for c in ("terms", "toxic", "apart")), strict=True))  # alike in whatever order tasks end
     texts, toxic = [np.frombuffer(t, np.int32) for t, _, _ in found], np.array([t == 1 for _, t, _ in found], bool)
     apart = np.array([a for _, _, a in found], bool)
@@ -182,8 +186,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine | None) -> DataF
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document, learned from the labels of two thirds of them."""
     docs = read_table(prepare(spark), data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    labelled = docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id")
-    found = score_toxicity(docs, fit_toxicity(labelled))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    found = score_toxicity(docs, fit_toxicity(docs, labels))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
