@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, MapType,
@@ -20,7 +21,9 @@ from sluice.functions.text import is_blank, utf8_text
 from sluice.functions.wire import json_string
 from sluice.operators import filters
 from sluice.operators.envelope import envelope
-from sluice.sources.http import http_fetch, urllib_transport
+from sluice.session import scratch_dir
+from sluice.sources.http import urllib_transport
+from sluice.sources.search import search_pages
 
 # ------------------------------------------------------------------ Kafka and Pulsar
 
@@ -210,12 +213,35 @@ def key_range_requests(spark: SparkSession, key: str, lowest: int | None, highes
 
 
 def search_documents(requests: DataFrame, url: str, transport_factory=urllib_transport, attempts: int = 10,
-                     ) -> tuple[DataFrame, DataFrame]:
-    """(answers, rejects) of search requests; an answer lists its ``documents`` as JSON texts."""
-    posted = requests.withColumns({
-        "url": F.lit(url), "method": F.lit("POST"), "body": F.col("request_json"),
-        "headers": F.create_map(F.lit("Content-Type"), F.lit("application/json")),
-    })
-    ok, bad = http_fetch(posted, transport_factory, attempts, None, ["range_start", "request_json"])
-    hits = F.from_json(F.decode("body", "UTF-8"), "hits struct<hits:array<struct<_source:string>>>")["hits"]["hits"]
-    return ok.select("range_start", "request_json", F.transform(hits, lambda h: h["_source"]).alias("documents")), bad
+                     tie_key: str = "_id") -> tuple[DataFrame, DataFrame]:
+    """(answers, rejects) of search requests over key ranges; an answer lists its ``documents`` as JSON texts.
+
+    Pages are asked for until a range has no more documents, however many share
+    a key; ``tie_key`` tells those apart. Columns beside the request are passed
+    to the transport. A search that keeps failing makes its request a reject.
+    """
+
+    def run(batches):
+        send = transport_factory()
+        for batch in batches:
+            for row in batch.to_pylist():
+                body = json.loads(row["request_json"])
+                key = next(iter(body["query"]["bool"]["filter"][0]["range"]))
+                found, reject = [], None
+                try:
+                    sort = [{key: "asc"}, {tie_key: "asc"}]
+                    for hits in search_pages(lambda asked, row=row: send(row | asked), url, body["query"], sort, body["size"], attempts):
+                        found += [json.dumps(hit["_source"], ensure_ascii=False) for hit in hits]
+                except OSError as error:
+                    found, reject = None, str(error)
+                made = [[row["range_start"]], [row["request_json"]], [found], [reject]]
+                kinds = [pa.int64(), pa.string(), pa.list_(pa.string()), pa.string()]
+                columns = [pa.array(c, kind) for c, kind in zip(made, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["range_start", "request_json", "documents", "reject"])
+
+    # Written once: reading both results must not send a request again.
+    schema = "range_start long, request_json string, documents array<string>, reject string"
+    path = f"{scratch_dir(requests.sparkSession, 'searched')}/rows"
+    requests.mapInArrow(run, schema).write.parquet(path)
+    searched = requests.sparkSession.read.schema(schema).parquet(path)
+    return searched.where("reject IS NULL").drop("reject"), searched.where("reject IS NOT NULL").drop("documents")

@@ -16,6 +16,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
 from sluice.functions.text import MAX_RECORD_BYTES
@@ -94,11 +95,7 @@ def http_fetch(requests: DataFrame, transport_factory: Callable[[], Transport] =
            StructField("body", BinaryType()), StructField("attempts", IntegerType()),
            StructField("reject", StringType())]
     )
-    arrow_schema = pa.schema(
-        [pa.field(f.name, pa.int64() if f.dataType.typeName() == "long" else pa.string()) for f in keep_fields]
-        + [pa.field("url", pa.string()), pa.field("status", pa.int32()), pa.field("body", pa.binary()),
-           pa.field("attempts", pa.int32()), pa.field("reject", pa.string())]
-    )
+    arrow_schema = to_arrow_schema(out_schema)
 
     def run(batches):
         send = transport_factory()

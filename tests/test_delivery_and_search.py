@@ -103,3 +103,36 @@ def test_new_days_are_fetched_page_by_page(spark, tmp_path):
     assert follow(size=7) == ["2026-03-03", "2026-03-04"] and follow() == []
     spark.catalog.refreshTable("followed")
     assert sorted((r["day"], r["id"]) for r in spark.table("followed").collect()) == sorted((d["day"], d["id"]) for d in documents)
+
+
+def test_a_key_range_gives_all_its_documents(spark):
+    from sluice.sources.connectors import key_range_requests, search_documents
+
+    prepare_session(spark)
+
+    def factory():
+        # 5,000 documents share one key, and the index fails for the range of 2,000 on.
+        documents = [{"k": 7, "id": i} for i in range(5000)] + [{"k": 1500, "id": 5000}]
+
+        def send(request):
+            body = json.loads(request["body"])
+            wanted = body["query"]["bool"]["filter"][0]["range"]["k"]
+            if wanted["gte"] == 2000:
+                return 500, b""
+            found = [d for d in documents if wanted["gte"] <= d["k"] < wanted["lt"] and [d["k"], d["id"]] > body.get("search_after", [])]
+            return 200, json.dumps({"hits": {"hits": [{"_source": d, "sort": [d["k"], d["id"]]} for d in found[: body["size"]]]}}).encode()
+
+        return send
+
+    answers, rejects = search_documents(key_range_requests(spark, "k", 0, 2500, 1000), "http://index/_search", factory, 2, "id")
+    assert {r["range_start"]: len(set(r["documents"])) for r in answers.collect()} == {0: 5000, 1000: 1}
+    assert [r["range_start"] for r in rejects.collect()] == [2000]
+
+
+def test_fetched_answers_keep_columns_of_any_type(spark):
+    from sluice.sources.http import http_fetch
+
+    prepare_session(spark)
+    requests = spark.sql("SELECT 3 AS n, DATE '2026-03-02' AS day, 1.5D AS x, 'http://a/' AS url, 'GET' AS method")
+    ok, _ = http_fetch(requests, lambda: lambda request: (200, b"x"), keep=["n", "day", "x"])
+    assert tuple(ok.select("n", "x", F.col("day").cast("string")).first()) == (3, 1.5, "2026-03-02")
