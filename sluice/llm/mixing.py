@@ -57,10 +57,10 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], most: float =
 def source_cuts(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_EPOCHS) -> DataFrame:
     """One row per source: its target, whole epochs, and where the last epoch ends.
 
-    ``sizes`` has ``doc_id, source, size``. The result has ``source_name,
-    source_size, target, epochs, cut_key, cut_id, part``: in the last epoch,
-    documents before the cut give all their words, the one at the cut ``part``
-    words, later ones none. One row per source passes through the driver.
+    ``sizes`` has ``source, key, size``. The result has ``source_name,
+    source_size, target, epochs, cut_key, part``: in the last epoch, documents
+    before the cut give all their words, those at the cut ``part`` words each,
+    later ones none. One row per source passes through the driver.
     """
     spark = sizes.sparkSession
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
@@ -74,9 +74,7 @@ def source_cuts(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: floa
         plan, "source_name string, source_size long, target double, epochs long, rest long, ranges long"
     )
 
-    keyed = sizes.select("doc_id", "source", "size", key_share(F.col("doc_id")).alias("key")).join(
-        plans, F.col("source").eqNullSafe(F.col("source_name"))
-    )
+    keyed = sizes.select("source", "key", "size").join(plans, F.col("source").eqNullSafe(F.col("source_name")))
     ranged = keyed.withColumn("range", F.floor(F.col("key") * F.col("ranges")))
     so_far = F.sum("words").over(Window.partitionBy("source_name").orderBy("range"))
     ends = (
@@ -86,16 +84,17 @@ def source_cuts(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: floa
         .where("rest > 0 AND upto >= rest AND upto - words < rest")
         .select(F.col("source_name").alias("s"), F.col("range").alias("r"), (F.col("upto") - F.col("words")).alias("before"))
     )
-    in_order = Window.partitionBy("source_name").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("source_name").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     cut = (
         ranged.join(ends, F.col("source_name").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
+        .groupBy("source_name", "key", "before", "rest")
+        .agg(F.sum("size").alias("size"), F.count("*").alias("copies"))  # repeated rows share what is left for them
         .withColumn("upto", F.col("before") + F.sum("size").over(in_order))
         .where("upto >= rest AND upto - size < rest")
         .select(
             F.col("source_name").alias("c"),
             F.col("key").alias("cut_key"),
-            F.col("doc_id").alias("cut_id"),
-            (F.col("rest") - F.col("upto") + F.col("size")).alias("part"),
+            F.floor((F.col("rest") - F.col("upto") + F.col("size")) / F.col("copies")).alias("part"),
         )
     )
     return staged(
@@ -103,11 +102,14 @@ def source_cuts(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: floa
     )
 
 
-def _last_epoch(size: Column) -> Column:
+def _key() -> Column:
+    """A document's place among those of its source; texts tell apart rows that repeat a ``doc_id``."""
+    return key_share(F.col("doc_id"), F.xxhash64("text"))
+
+
+def _last_epoch(key: Column, size: Column) -> Column:
     """Words that a document gives in the last, cut epoch."""
-    key, doc_id = key_share(F.col("doc_id")), F.col("doc_id")
-    before = (key < F.col("cut_key")) | ((key == F.col("cut_key")) & (F.coalesce(doc_id, F.lit(-(1 << 63))) < F.coalesce("cut_id", F.lit(-(1 << 63)))))
-    at = (key == F.col("cut_key")) & doc_id.eqNullSafe(F.col("cut_id"))
+    at, before = key == F.col("cut_key"), key < F.col("cut_key")
     return F.when(at, F.least("part", size)).when(before, size).otherwise(F.lit(0)).cast("long")
 
 
@@ -116,13 +118,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float
 
     Returns ``doc_id, size, source_size, target, taken``. Sources are taken in
     code-point order, null last, and weighed in turn. Null and empty texts have
-    size zero. Rows that repeat a ``doc_id`` are treated alike, so a repeated
-    document at the cut gives its part each time. An empty table gives no rows.
+    size zero. Rows that repeat both ``doc_id`` and text are treated alike: at
+    the cut they share what is left. An empty table gives no rows.
     """
-    sizes = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = staged(docs.select("doc_id", "source", _key().alias("key"), word_count(F.col("text")).alias("size")), "sizes")
     cuts = source_cuts(sizes, weights, most)
     return sizes.join(cuts, F.col("source").eqNullSafe(F.col("source_name"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + _last_epoch(F.col("size"))).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + _last_epoch(F.col("key"), F.col("size"))).alias("taken")
     )
 
 
@@ -131,12 +133,12 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: f
 
     The document at a source's cut comes back once more with its first words only.
     """
-    sizes = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = staged(docs.select("source", _key().alias("key"), word_count(F.col("text")).alias("size")), "sizes")
     cuts = source_cuts(sizes, weights, most)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", F.col("text"))
     size = word_count(F.col("text"))
     rows = rows.join(cuts, F.col("source").eqNullSafe(F.col("source_name"))).select(
-        "row", "text", "epochs", size.alias("size"), _last_epoch(size).alias("last")
+        "row", "text", "epochs", size.alias("size"), _last_epoch(_key(), size).alias("last")
     )
     # Whole copies are marked -1, a cut copy by its number of words.
     whole = F.col("epochs") + F.when((F.col("last") == F.col("size")) & (F.col("size") > 0), 1).otherwise(0)

@@ -29,6 +29,19 @@ def test_every_source_gives_its_budget(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_budgets_hold_for_rows_without_ids_and_repeated_ones(spark):
+    shared.prepare(spark)
+    text = lambda i: f"text {i} " + "w " * 8  # ten words
+    rows = [(None, text(i), "a" if i % 2 else "b") for i in range(1000)]  # each text once, without an id
+    rows += [(7, text(0), "c")] * 1000  # one row a thousand times
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(found) == 3
+    for row in found:
+        assert abs(row["taken"] - row["target"]) <= (1 if row["source_size"] == 5000 else 1000), row
+    assert mixing.mixed_documents(docs).agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r["taken"] for r in found)
+
+
 ODD_TEXTS = [
     "", " ", "The the, THE. don't we'll it's", "été ́x ≠ a̸", "a\x1cb c\x85d\xa0e f", "<|endoftext|> a<|startoftext|>b",
     "Straße ÀÉÎ µ ª ×÷ x×y", "word.— word…, 12,345.67 a1b2", "日本語 のテキスト 🙂🙂, ok", "İstanbul ΣΑΣ ς ŉ", "&&&*** a|b # $ x_y", "w" * 5000,
