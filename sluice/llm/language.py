@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.shared import held_out, key_share, prepare
+from sluice.llm.shared import held_out, key_share, prepare, staged
 from sluice.session import read_table
 
 #: Hashed n-gram places.
@@ -140,6 +140,7 @@ def fit_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, clusters: int
     total, seen = document_frequencies(labelled)
     weights = np.log((1 + total) / (1 + seen)) + 0.05
     shares = labelled.groupBy("lang").count().select(F.col("lang").alias("name"), (sample_rows / F.col("count")).alias("share"))
+    shares = staged(shares, "shares")  # of a known size, so that Spark need not shuffle the texts to meet it
     keyed = labelled.select("text", "lang", key_share(F.col("doc_id"), F.lit("sample")).alias("key"))
     sample = keyed.join(shares, F.col("lang") == F.col("name")).where("key < share").select("lang", "text")
 
