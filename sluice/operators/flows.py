@@ -16,6 +16,7 @@ from sluice.functions import net
 from sluice.functions.text import utf8_text
 from sluice.operators import flow_codec
 from sluice.operators.flow_codec import VARIABLE_LENGTH
+from sluice.operators.payloads import peer_address
 
 # Header and record sizes in bytes of the fixed-layout versions.
 FIXED_SIZES = {1: (16, 48), 5: (24, 48), 6: (24, 52), 7: (24, 52)}
@@ -448,3 +449,60 @@ def record_documents(fields: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct(key.alias("k"), F.col("value").alias("v")))).alias("fields")
     )
     return docs.select("exporter", "seq", "set_index", "record_index", F.to_json("fields").alias("document"))
+
+
+# ------------------------------------------------------------------ whole datagrams
+
+# Fields of fixed-layout records that messages carry.
+FIXED_FIELDS = [
+    "src_addr", "dst_addr", "next_hop", "input", "output", "packets", "bytes", "first_ms", "last_ms", "src_port",
+    "dst_port", "tcp_flags", "protocol", "tos", "src_as", "dst_as", "src_mask", "dst_mask",
+]
+
+
+def datagram_rejects(datagrams: DataFrame, sets: DataFrame) -> DataFrame:
+    """Datagrams that give no flows, counted per exporter and reason. ``sets`` are those of the IPFIX messages."""
+    reasons = datagrams.select("exporter", fixed_reject_reason(F.col("payload")).alias("reason")).unionByName(
+        sets.select("exporter", F.col("reject").alias("reason"))
+    )
+    return reasons.where("reason IS NOT NULL").groupBy("exporter", "reason").agg(F.count("*").alias("datagrams"))
+
+
+def datagram_documents(datagrams: DataFrame, sets: DataFrame, ranges: DataFrame, elements: DataFrame) -> DataFrame:
+    """Each valid datagram of any version with its flow records nested in their order, as maps to text.
+
+    Fixed layouts give named fields without nulls, templates give
+    ``enterprise:field`` keys, of which the first in a record counts. Datagrams
+    without data records, or without templates for them, have an empty list. A
+    datagram captured twice gives one row. Groups are as large as one datagram.
+    """
+    fixed = flows_fixed(datagrams).select(
+        "exporter", "seq", F.lit(0).alias("set_index"), F.col("flow_index").alias("record_index"),
+        F.filter(
+            F.array(*[F.struct(F.lit(name).alias("key"), F.col(name).cast("string").alias("value")) for name in FIXED_FIELDS]),
+            lambda field: field["value"].isNotNull(),
+        ).alias("fields"),
+    )
+    named = name_fields(flow_records(data_sets_with_templates(sets, ranges)), elements)
+    key = F.concat_ws(":", "enterprise_id", "field_id").alias("key")
+    layout = named.groupBy("exporter", "seq", "set_index", "record_index").agg(
+        F.array_sort(F.collect_set(F.struct("field_index", key, "value"))).alias("fields")
+    )
+    first = F.filter("fields", lambda field, i: F.array_position("fields.key", field["key"]) == i + 1)
+    layout = layout.withColumn("fields", F.transform(first, lambda field: F.struct(field["key"], field["value"])))
+
+    records = fixed.unionByName(layout).select(
+        "exporter", "seq", F.struct("set_index", "record_index", "fields").alias("record"),
+        F.lit(None).cast("int").alias("version"), F.lit(None).cast("string").alias("reject"),
+    )
+    payload = F.col("payload")
+    heads = datagrams.select(
+        "exporter", "seq", flow_version(payload).alias("version"), fixed_reject_reason(payload).alias("reject")
+    ).unionByName(sets.where("reject IS NOT NULL").select("exporter", "seq", "version", "reject"))
+    whole = heads.unionByName(records, allowMissingColumns=True).groupBy("exporter", "seq").agg(
+        F.max("version").alias("version"), F.max("reject").alias("reject"), F.array_sort(F.collect_set("record")).alias("records")
+    )
+    return whole.where("reject IS NULL").select(
+        "exporter", "seq", peer_address("exporter").alias("source"), "version",
+        F.transform("records", lambda record: F.map_from_entries(record["fields"])).alias("records"),
+    )

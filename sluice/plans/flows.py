@@ -46,18 +46,8 @@ def flows_per_exporter_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_datagram_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Datagrams the decoders drop, per exporter and reason."""
     d = datagrams(spark, data_dir)
-    header_rejects = d.select("exporter", flows.fixed_reject_reason(F.col("payload")).alias("reason"))
     # Only IPFIX messages can be rejected for a set id, so only they are split.
-    ipfix = d.filter(flows.flow_version(F.col("payload")) == 10)
-    set_rejects = flows.flow_sets(ipfix).filter(F.col("reject").isNotNull()).select(
-        "exporter", F.col("reject").alias("reason")
-    )
-    return (
-        header_rejects.filter(F.col("reason").isNotNull())
-        .unionByName(set_rejects)
-        .groupBy("exporter", "reason")
-        .agg(F.count(F.lit(1)).alias("datagrams"))
-    )
+    return flows.datagram_rejects(d, flows.flow_sets(d.filter(flows.flow_version(F.col("payload")) == 10)))
 
 
 def flow_templates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,13 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from sluice.sources.ranges import file_system
+
 
 class Topic(Protocol):
     """Where messages go. Objects are sent to tasks, so they open connections only when used."""
@@ -73,7 +76,13 @@ def send_messages(messages: DataFrame, topic: Topic, batch: str) -> bool:
         def writer(self, schema, overwrite) -> DataSourceWriter:
             return _MessageWriter(topic, batch)
 
-    messages.sparkSession.dataSource.register(Messages)
+    # Spark looks formats up in the session of the rows and in the active one, which differ in some streams.
+    for session in (messages.sparkSession, SparkSession.active()):
+        try:
+            session.dataSource.register(Messages)
+        except AnalysisException as error:
+            if error.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
+                raise
     messages.select(F.col("value").cast("string").alias("value")).write.format(format_name).mode("append").save()
     return True
 
@@ -94,9 +103,7 @@ class FolderTopic:
     folder: str
 
     def _open(self):
-        from pyarrow import fs
-
-        system, path = fs.FileSystem.from_uri(self.folder) if "://" in self.folder else (fs.LocalFileSystem(), self.folder)
+        system, path = file_system(self.folder)
         for part in ("messages", "batches"):
             system.create_dir(f"{path}/{part}", recursive=True)
         return system, path
