@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import cdc, transforms
 from sluice.session import prepare_session, read_table
+from sluice.sinks.tables import stored
 
 # Tables forwarded by the change feed job: every table of the shop schema and
 # the CRM contacts table.
@@ -38,6 +39,14 @@ def replica_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.changes_without_id(cdc_entries(spark, data_dir))
 
 
+def cdc_row_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every version of every source row, appended to a catalog table and read from it.
+
+    Without a name the versions go to a new table.
+    """
+    return stored(cdc.row_history(cdc_entries(spark, data_dir)), table or "row_history", new=table is None)
+
+
 ORDERS_LIVE_SCHEMA = "id l, customer_id l, status s, amount f"
 
 

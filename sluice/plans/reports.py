@@ -245,3 +245,42 @@ c AS (
 )
 SELECT agent, if_index, direction, polled_at, seconds, octets, octets * 8 / seconds AS bits_per_second FROM d
 """
+
+
+def billed_traffic(rates: DataFrame, percent: int = 95) -> DataFrame:
+    """The traffic by which each interface is billed per month: a percentile of its rates, the busier direction's.
+
+    The percentile is one of the rates, the smallest that at least ``percent`` of
+    them don't exceed. Rates are already partitioned by interface and direction,
+    so only one row per month and direction is shuffled.
+    """
+    month = F.date_format("polled_at", "yyyy-MM").alias("month")
+    known = rates.where("bits_per_second IS NOT NULL").select("agent", "if_index", "direction", month, "bits_per_second")
+    series = Window.partitionBy("agent", "if_index", "direction", "month")
+    ranked = known.select(
+        "*", F.row_number().over(series.orderBy("bits_per_second")).alias("place"), F.count("*").over(series).alias("n")
+    )
+    wanted = ranked.where((F.col("place") * 100 >= F.col("n") * percent) & ((F.col("place") - 1) * 100 < F.col("n") * percent))
+    rate = lambda direction: F.max(F.when(F.col("direction") == direction, F.col("bits_per_second")))
+    return wanted.groupBy("agent", "if_index", "month").agg(
+        rate("in").alias(f"in_{percent}th"), rate("out").alias(f"out_{percent}th"),
+        F.max("bits_per_second").alias("billed"), F.sum("n").alias("rates"),
+    )
+
+
+def interface_billing_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95th percentile of the traffic of every interface per month."""
+    return billed_traffic(interface_traffic_rates(spark, data_dir))
+
+
+INTERFACE_BILLING_SQL = f"""
+WITH r AS ({INTERFACE_TRAFFIC_SQL}), s AS (
+  SELECT agent, if_index, strftime(polled_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS rates,
+         list_sort(list(bits_per_second) FILTER (WHERE direction = 'in')) AS i,
+         list_sort(list(bits_per_second) FILTER (WHERE direction = 'out')) AS o
+  FROM r WHERE bits_per_second IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT *, i[(95 * len(i) + 99) // 100] AS in_95th, o[(95 * len(o) + 99) // 100] AS out_95th FROM s
+)
+SELECT agent, if_index, month, in_95th, out_95th, greatest(in_95th, out_95th) AS billed, rates FROM p
+"""

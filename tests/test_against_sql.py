@@ -31,6 +31,7 @@ CASES = [
     (reports.delivery_loss_daily, reports.DELIVERY_LOSS_SQL, ["collector_reports"]),
     (reports.web_access_errors_hourly, reports.WEB_ACCESS_ERRORS_SQL, ["log_lines"]),
     (reports.interface_traffic_rates, reports.INTERFACE_TRAFFIC_SQL, ["varbinds"]),
+    (reports.interface_billing_monthly, reports.INTERFACE_BILLING_SQL, ["varbinds"]),
     (cdc.shop_changes_to_kafka, cdc.FORWARDED_CHANGES_SQL, ["cdc_entries"]),
 ]
 
