@@ -139,9 +139,9 @@ def flow_templates(sets: DataFrame) -> DataFrame:
 
 
 # Position of a set (and template record) inside the capture order of one
-# exporter: seq, then set, then record within the set.
-def _position(seq: Column, set_index: Column, record: Column) -> Column:
-    return seq * F.lit(1 << 28) + set_index.cast("bigint") * F.lit(1 << 14) + record.cast("bigint")
+# exporter: seq, then set, then record within the set. Any sequence number fits.
+def _position(record: Column) -> Column:
+    return F.struct("seq", "set_index", record.alias("record_in_set"))
 
 
 TEMPLATE_KEY = ["exporter", "version", "domain", "template_id"]
@@ -174,7 +174,7 @@ def template_ranges(template_fields: DataFrame, elements: DataFrame | None = Non
             F.struct("field_index", "enterprise_id", "field_id", "length", "kind"))).alias("f"))
         .select(
             *TEMPLATE_KEY,
-            _position(F.col("seq"), F.col("set_index"), F.col("record_in_set")).alias("pos"),
+            _position(F.col("record_in_set")).alias("pos"),
             F.col("f.enterprise_id").alias("enterprise_ids"),
             F.col("f.field_id").alias("field_ids"),
             F.col("f.length").alias("lengths"),
@@ -211,12 +211,9 @@ def range_definitions(ranges: DataFrame) -> DataFrame:
     stream can keep just them as its template state: one definition per real
     layout change instead of every re-sent template.
     """
-    pos = F.col("valid_from")
     base = ranges.select(
         *TEMPLATE_KEY,
-        (pos / F.lit(1 << 28)).cast("bigint").alias("seq"),
-        ((pos % F.lit(1 << 28)) / F.lit(1 << 14)).cast("int").alias("set_index"),
-        (pos % F.lit(1 << 14)).cast("int").alias("record_in_set"),
+        "valid_from.*",
         F.posexplode(F.arrays_zip("enterprise_ids", "field_ids", "lengths")).alias("field_index", "f"),
     )
     return base.select(
@@ -242,7 +239,7 @@ def data_sets_with_templates(sets: DataFrame, ranges: DataFrame) -> DataFrame:
     data = sets.filter(F.col("reject").isNull() & (F.col("set_id") >= FIRST_DATA_SET_ID)).select(
         "exporter", "seq", "version", "domain", "set_index",
         F.col("set_id").alias("template_id"),
-        _position(F.col("seq"), F.col("set_index"), F.lit(0)).alias("pos"),
+        _position(F.lit(0)).alias("pos"),
         "body",
     )
     r = ranges

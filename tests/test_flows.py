@@ -1,6 +1,10 @@
 import os
+import struct
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 import flow_rules as ref
 from sluice.plans import flows
 
@@ -124,3 +128,33 @@ def test_common_columns_equal_the_first_fitting_field(spark, data_root):
                 sums[days[r.exporter, r.seq], r.exporter][r.src_addr] += int(r.bytes or 0)
         top = {(d, e, i): pair for (d, e), c in sums.items() for i, pair in enumerate(sorted(c.items(), key=lambda p: (-p[1], p[0]))[:10], 1)}
         assert {(r.day, r.exporter, r.rank): (r.src_addr, int(r.bytes)) for r in jobs.top_talkers_daily(spark, data_dir).collect()} == top
+
+
+def _set(set_id, body):
+    return struct.pack(">HH", set_id, 4 + len(body)) + body
+
+
+@pytest.fixture(scope="module")
+def late_datagrams(tmp_path_factory):
+    """Two exporters, made up for the test, whose sequence numbers need more than 40 bits."""
+    layout = struct.pack(">HHHHHH", 256, 2, 8, 4, 1, 4)
+    data = [_set(256, bytes([10, 0, 0, i]) + struct.pack(">I", 100 * i)) for i in (1, 2)]
+    v9 = lambda sets: struct.pack(">HHIIII", 9, 1, 0, 0, 0, 7) + sets
+    ipfix = lambda sets: struct.pack(">HHIII", 10, 16 + len(sets), 0, 0, 7) + sets
+    rows = [
+        (exporter, (1 << 41) + i, datetime(2026, 3, 2), header((_set(kind, layout) if i == 0 else b"") + data[i]))
+        for exporter, header, kind in (("10.9.9.9:2055", v9, 0), ("10.9.9.10:4739", ipfix, 2)) for i in (0, 1)
+    ]
+    folder = tmp_path_factory.mktemp("late")
+    names = ["exporter", "seq", "received_at", "payload"]
+    pq.write_table(pa.table(dict(zip(names, zip(*rows)))), folder / "datagrams.parquet")
+    elements = {"enterprise_id": [0, 0], "field_id": pa.array([8, 1], pa.int32()), "name": ["source", "octets"], "type": ["ipv4Address", "unsigned32"]}
+    pq.write_table(pa.table(elements), folder / "flow_elements.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query, column, values", [
+    (flows.flow_field_values, "value", 2 * ["10.0.0.1", "10.0.0.2", "100", "200"]),
+])
+def test_templates_are_found_at_any_sequence_number(spark, late_datagrams, query, column, values):
+    assert sorted(str(r[column]) for r in query(spark, late_datagrams).collect()) == sorted(values)
