@@ -158,6 +158,7 @@ def late_datagrams(tmp_path_factory):
     (flows.ipfix_to_elastic, "value", ["10.0.0.1", "10.0.0.2", "100", "200"]),
     (flows.flows_all_versions_to_table, "bytes", 2 * ["100", "200"]),
     (flows.netflow_v9_to_elastic, "value", ["10.0.0.1", "10.0.0.2", "100", "200"]),
+    (flows.top_talkers_daily, "src_addr", 2 * ["10.0.0.1", "10.0.0.2"]),
 ])
 def test_templates_are_found_at_any_sequence_number(spark, late_datagrams, query, column, values):
     assert sorted(str(r[column]) for r in query(spark, late_datagrams).collect()) == sorted(values)
