@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import flow_rules as ref
+from pyspark.sql import functions as F
 from sluice.plans import flows
 
 
@@ -162,3 +163,15 @@ def late_datagrams(tmp_path_factory):
 ])
 def test_templates_are_found_at_any_sequence_number(spark, late_datagrams, query, column, values):
     assert sorted(str(r[column]) for r in query(spark, late_datagrams).collect()) == sorted(values)
+
+
+def test_a_stream_keeps_templates_of_any_sequence_number(spark, late_datagrams, tmp_path):
+    from sluice.streaming.jobs import flows_with_templates
+
+    datagrams, elements = (spark.read.parquet(f"{late_datagrams}/{name}.parquet") for name in ("datagrams", "flow_elements"))
+    inbox, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i in (0, 1):  # the second run has data sets only
+        datagrams.where(F.col("seq") == (1 << 41) + i).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(datagrams.schema).parquet(inbox)
+        flows_with_templates(stream, elements, out, str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == sorted(2 * ["10.0.0.1", "10.0.0.2", "100", "200"])
