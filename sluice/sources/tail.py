@@ -3,7 +3,7 @@
 Spark's file source reads each file once and ignores appends, so this source
 tracks a byte position per file. An offset is ``{path: position}``; each
 micro-batch reads, per file, the bytes from the saved position up to the last
-complete line, in ranges that tasks share. A partial last line stays in the
+complete line, in ranges that tasks share; a task reads many small ones. A partial last line stays in the
 file until its newline arrives, or until a run asks to flush it at the end of
 input. A file that shrank below its saved position is read again from 0.
 
@@ -21,7 +21,7 @@ import pyarrow.fs as pafs
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from sluice.sources import ranges
-from sluice.sources.ranges import RANGE_BYTES, file_system, range_lines
+from sluice.sources.ranges import OPEN_BYTES, RANGE_BYTES, file_system, range_lines
 
 TAIL_SCHEMA = "source_path string, byte_offset bigint, line binary, line_bytes bigint"
 _SCAN = 64 * 1024
@@ -41,10 +41,14 @@ def _last_line_end(fs: pafs.FileSystem, path: str, size: int) -> int:
 
 
 class FileRange(InputPartition):
-    """Lines that begin in ``[start, end)``, of a file read from ``first`` to ``stop``."""
+    """Lines that begin in ``[start, end)``, of a file read from ``first`` to ``stop``.
+
+    ``others`` are further ranges that the same task reads after this one.
+    """
 
     def __init__(self, path: str, name: str, start: int, end: int, first: int, stop: int):
         self.path, self.name, self.start, self.end, self.first, self.stop = path, name, start, end, first, stop
+        self.others: list[FileRange] = []
 
 
 class TailReader(DataSourceStreamReader):
@@ -112,23 +116,31 @@ class TailReader(DataSourceStreamReader):
         else:
             begins = latest["to"] if latest.get("end") == start else start
         fs, _ = file_system(self.root)
-        parts, origin, reached = [], {}, {}
+        parts, work, origin, reached = [], 0, {}, {}
         for full, stop in sorted(end.items()):
             begin = begins.get(full, 0)
             if stop < begin and fs.get_file_info(full).size < begin:
                 begin = 0  # the file shrank below the saved position
             origin[full], reached[full] = begin, max(begin, stop)
             for at in range(begin, stop, self.range_bytes):
-                parts.append(FileRange(full, self._name(full), at, min(at + self.range_bytes, stop), begin, stop))
+                part = FileRange(full, self._name(full), at, min(at + self.range_bytes, stop), begin, stop)
+                cost = part.end - part.start + OPEN_BYTES
+                if parts and work + cost <= self.range_bytes:
+                    parts[-1].others.append(part)
+                    work += cost
+                else:
+                    parts.append(part)
+                    work = cost
         self._save_batch({"end": end, "from": origin, "to": reached})
         return parts
 
     def read(self, partition: FileRange):
         fs, _ = file_system(self.root)
-        with fs.open_input_file(partition.path) as f:
-            for at, piece in range_lines(f, partition.start, partition.end, partition.first, partition.stop):
-                line = piece[:-2] if piece.endswith(b"\r\n") else piece.removesuffix(b"\n")
-                yield (partition.name, at, line, len(piece))
+        for part in (partition, *partition.others):
+            with fs.open_input_file(part.path) as f:
+                for at, piece in range_lines(f, part.start, part.end, part.first, part.stop):
+                    line = piece[:-2] if piece.endswith(b"\r\n") else piece.removesuffix(b"\n")
+                    yield (part.name, at, line, len(piece))
 
     def commit(self, end: dict) -> None:
         pass

@@ -70,3 +70,13 @@ def test_ranges_of_any_size_give_every_line_once(tmp_path):
         rows = [row for part in parts for row in reader.read(part)]
         assert [row[2] for row in rows] == [b"one", b"", b"two", b"a rather long line", b"x", b"end"]
         assert [row[1] for row in rows] == [0, 4, 5, 10, 29, 31]
+
+
+def test_small_files_share_a_task(tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i:03}.log").write_bytes(b"one\ntwo\n")
+    reader = TailReader({"path": str(tmp_path), "relativePaths": "true"})
+    parts = reader.partitions({}, reader.latestOffset())
+    assert len(parts) <= 3
+    rows = [row[:3] for part in parts for row in reader.read(part)]
+    assert rows == [(f"/{i:03}.log", at, line) for i in range(300) for at, line in ((0, b"one"), (4, b"two"))]
