@@ -58,7 +58,7 @@ def documents_by_day(
                 documents = [json.dumps(hit["_source"], ensure_ascii=False) for hit in hits]
                 yield pa.RecordBatch.from_pydict({"day": [day] * len(hits), "document": documents})
 
-    asked = spark.createDataFrame([(day,) for day in days], "day string").repartition(max(1, len(days)), "day")
+    asked = spark.createDataFrame([(day,) for day in days], "day string").repartitionByRange(max(1, len(days)), "day")
     return asked.mapInArrow(run, "day string, document string")
 
 

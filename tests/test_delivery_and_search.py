@@ -136,3 +136,21 @@ def test_fetched_answers_keep_columns_of_any_type(spark):
     requests = spark.sql("SELECT 3 AS n, DATE '2026-03-02' AS day, 1.5D AS x, 'http://a/' AS url, 'GET' AS method")
     ok, _ = http_fetch(requests, lambda: lambda request: (200, b"x"), keep=["n", "day", "x"])
     assert tuple(ok.select("n", "x", F.col("day").cast("string")).first()) == (3, 1.5, "2026-03-02")
+
+
+def test_every_day_is_searched_by_a_task_of_its_own(spark):
+    from sluice.sources.search import documents_by_day
+
+    def index():
+        def send(request):
+            body = json.loads(request["body"])
+            day = body["query"]["range"]["day"]["gte"]
+            hits = [] if "search_after" in body else [{"_source": {"day": day}, "sort": [day, 1]}]
+            return 200, json.dumps({"hits": {"hits": hits}}).encode()
+
+        return send
+
+    days = [f"2026-03-{i:02}" for i in range(1, 15)]
+    found = documents_by_day(spark, "http://index.example.net", "day", "id", days, 100, index)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.day for r in rows) == days and len({r.task for r in rows}) == len(days)
