@@ -49,7 +49,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all pieces of all documents in training sequences."""
+    """The tokens of all documents, in pieces with their places in training sequences."""
     prepare(spark)
     return pack_documents(docs)
 

@@ -211,15 +211,16 @@ def place_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, group_rows: i
 def pack_documents(
     docs: DataFrame, tokenizer_file: str = TOKENIZER_FILE, tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID
 ) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences.
+    """The tokens of each piece of each document, and where they lie in the packed sequences.
 
-    Returns ``row, doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
-    A null text counts as empty and gives the end token alone. Repeated rows are
-    packed each on its own. An empty table gives no rows.
+    Returns ``row, doc_id, piece, start, length, ids, sequence_id, offset``; ``ids``
+    are little-endian 32-bit numbers, and the pieces of a sequence in the order of
+    their ``offset`` are its content. A null text counts as empty and gives the end
+    token alone. Repeated rows are packed each on its own. An empty table gives no rows.
     """
-    pieces = token_pieces(docs, tokenizer_file, tokens, end_id)
-    light = staged(pieces.select("row", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
-    return place_pieces(light, tokens)
+    pieces = staged(token_pieces(docs, tokenizer_file, tokens, end_id), "pieces")
+    places = place_pieces(pieces.select("row", "doc_id", "piece", "length"), tokens).drop("doc_id", "length")
+    return pieces.join(places, ["row", "piece"]).select(*pieces.columns, "sequence_id", "offset")
 
 
 def packed_sequences(
@@ -231,13 +232,12 @@ def packed_sequences(
     their order, null for those without an id. Every row of ``docs`` is in there
     exactly once, by the rules of :func:`pack_documents`.
     """
-    pieces = staged(token_pieces(docs, tokenizer_file, tokens, end_id), "pieces")
-    places = place_pieces(pieces.select("row", "doc_id", "piece", "length"), tokens).drop("doc_id", "length")
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", F.hex("ids").alias("ids"))))
-    whole = pieces.join(places, ["row", "piece"]).groupBy("sequence_id").agg(parts.alias("parts"))
+    whole = pack_documents(docs, tokenizer_file, tokens, end_id).groupBy("sequence_id").agg(parts.alias("parts"))
     return whole.select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.unhex(F.array_join("parts.ids", "")).alias("ids"))
 
 
 def packed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence."""
-    return pack_documents(read_table(prepare(spark), data_dir, "documents")).drop("row")
+    packed = pack_documents(read_table(prepare(spark), data_dir, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

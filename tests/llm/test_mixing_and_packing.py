@@ -107,3 +107,18 @@ def test_sequences_of_a_mix_hold_its_copies(spark):
             ids = ids[end:]
         assert not ids
     assert not any(want.values())
+
+
+def test_packed_pieces_hold_the_tokens_of_their_documents(spark):
+    shared.prepare(spark)
+    texts = ["a b c", None, "long text " * 3000, *ODD_TEXTS]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encode = packing.WordTokenizer(packing.TOKENIZER_FILE).tokenizer.encode
+    found, filled = {}, {}
+    for r in sorted(packing.pack_documents(docs).collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled.get(r.sequence_id, 0) and len(r.ids) == 4 * r.length
+        filled[r.sequence_id] = r.offset + r.length
+        found[r.doc_id, r.start] = np.frombuffer(r.ids, "<u4").tolist()
+    for i, text in enumerate(texts):
+        ids = [x for (doc_id, _), part in sorted(found.items()) if doc_id == i for x in part]
+        assert ids == [*encode(text or "", add_special_tokens=False).ids, packing.END_ID]
