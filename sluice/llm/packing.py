@@ -3,7 +3,8 @@
 Best-two-fit: a sequence is filled greedily with the longest piece that fits.
 If a gap stays, its smallest piece is taken out again when two unpacked pieces
 fill the larger gap more tightly. Texts are read once, to find the length of
-each document in tokens; packing moves only lengths. Pieces are dealt into
+each document in tokens; packing moves only lengths, and tokens meet their
+places afterwards. Pieces are dealt into
 groups by hash, each large enough that its last, half-full sequences don't count.
 """
 
